@@ -53,3 +53,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_reference_sql(spark, sf_mid, job, sql, ordered):
     assert_same_rows(job(spark, sf_mid), sf_mid, sql, ordered=ordered)
+
+
+def test_sql_jobs_match_reference_sql(spark, sf_mid):
+    from tillsight.operators import sql_reports
+
+    assert_same_rows(reports.query_sales_sql_job(spark, sf_mid), sf_mid, sql_reports.QUERY_SALES_SQL)
+    assert_same_rows(reports.sql_sales_reports_job(spark, sf_mid), sf_mid, sql_reports.SQL_SALES_REPORTS_SQL)
+
+
+def test_segment_job_second_result(spark, sf_mid):
+    segments, summary = reports.customer_segments_report(spark, sf_mid)
+    assert summary.columns == ["segment", "count"]
+    assert_same_rows(summary, sf_mid, customers.SEGMENT_SUMMARY_SQL)

@@ -84,3 +84,32 @@ FROM (
   FROM txns)
 GROUP BY 1
 """
+
+
+def export_file_quality(lines: DataFrame) -> DataFrame:
+    """file_name, data_rows, kept_rows, dropped_rows, unparsed_timestamps per export file.
+
+    Rows are read as by :func:`tillsight.sources.csv_exports.parse_export_lines`;
+    kept rows have all nine sale columns; unparsed_timestamps counts kept rows
+    whose sale time does not parse. Files with only a header report zeros.
+    """
+    from tillsight.functions import all_present
+    from tillsight.schema import SALE_COLUMNS
+    from tillsight.sources.csv_exports import file_headers, parse_export_lines
+
+    rows = parse_export_lines(lines, keep_file=True)
+    kept = all_present(rows, SALE_COLUMNS)
+    per_file = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.count_if(kept).alias("kept_rows"),
+        F.count_if(kept & parse_sale_time("timestamp").isNull()).alias("unparsed_timestamps"),
+    )
+    files = file_headers(lines).select("file_name")
+    counts = files.join(per_file, "file_name", "left").na.fill(0, ["data_rows", "kept_rows", "unparsed_timestamps"])
+    return counts.select(
+        "file_name",
+        "data_rows",
+        "kept_rows",
+        (F.col("data_rows") - F.col("kept_rows")).alias("dropped_rows"),
+        "unparsed_timestamps",
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import catalog, customers, payments, products, quality, revenue
+from tillsight.operators import catalog, customers, payments, products, quality, revenue, sql_reports
 from tillsight.operators.cleaning import clean_sales
 from tillsight.plans.stored import stored_clean_sales
 from tillsight.sources.tables import read_products, read_shoppers, read_txns
@@ -191,3 +191,13 @@ def txns_column_profile_job(spark, data_dir):
 
 def late_arrival_report_job(spark, data_dir):
     return quality.late_arrival_report(read_txns(spark, data_dir))
+
+
+def query_sales_sql_job(spark, data_dir):
+    """Clean rows registered as ``sales``; transactions per region by SQL."""
+    return sql_reports.query_sales(clean_txns(spark, data_dir), sql_reports.REGION_TRANSACTIONS)
+
+
+def sql_sales_reports_job(spark, data_dir):
+    """The SQL report job over the stored cleaned table (stored)."""
+    return sql_reports.sql_sales_reports(stored_clean_sales(spark, data_dir))
