@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import catalog, customers, payments, products, quality, revenue, sql_reports
+from tillsight.operators import (
+    catalog,
+    customers,
+    estimates,
+    learning,
+    payments,
+    products,
+    quality,
+    revenue,
+    sql_reports,
+)
 from tillsight.operators.cleaning import clean_sales
 from tillsight.plans.stored import stored_clean_sales
 from tillsight.sources.tables import read_products, read_shoppers, read_txns
@@ -201,3 +211,37 @@ def query_sales_sql_job(spark, data_dir):
 def sql_sales_reports_job(spark, data_dir):
     """The SQL report job over the stored cleaned table (stored)."""
     return sql_reports.sql_sales_reports(stored_clean_sales(spark, data_dir))
+
+
+# Approximate, sampled and learned reports.
+
+def approx_distinct_customers_by_region_job(spark, data_dir):
+    return estimates.approx_distinct_customers_by_region(clean_txns(spark, data_dir))
+
+
+def approx_daily_distinct_customers_job(spark, data_dir):
+    return estimates.approx_daily_distinct_customers(clean_txns(spark, data_dir))
+
+
+def approx_order_value_quantiles_job(spark, data_dir):
+    return estimates.approx_order_value_quantiles(clean_txns(spark, data_dir))
+
+
+def approx_top_products_job(spark, data_dir):
+    return estimates.approx_top_products(clean_txns(spark, data_dir))
+
+
+def sampled_category_revenue_job(spark, data_dir):
+    return estimates.sampled_category_revenue(clean_txns(spark, data_dir))
+
+
+def customer_kmeans_segments_job(spark, data_dir):
+    return learning.customer_kmeans_segments(clean_txns(spark, data_dir))
+
+
+def product_recommendations_job(spark, data_dir):
+    return learning.product_recommendations(clean_txns(spark, data_dir))
+
+
+def daily_revenue_forecast_job(spark, data_dir):
+    return learning.daily_revenue_forecast(clean_txns(spark, data_dir))
