@@ -80,3 +80,35 @@ def test_cleaning_keeps_order_of_rules(spark):
     assert str(cleaned["T2"].timestamp) == "2023-01-06 07:05:00"
     assert cleaned["T3"].timestamp is None and cleaned["T5"].timestamp is None and cleaned["T6"].timestamp is None
     assert float(cleaned["T6"].total_amount) == -10.0
+
+
+def test_sale_time_edges(spark):
+    from tillsight.functions import parse_sale_time
+
+    cases = {
+        "1/5/2023 7:05": "2023-01-05 07:05:00",
+        "01/06/2023 07:05": "2023-01-06 07:05:00",
+        "12/31/2022 23:59": "2022-12-31 23:59:00",
+        "2/29/2024 0:00": "2024-02-29 00:00:00",
+        "2/29/2023 0:00": None,
+        "2/30/2024 10:00": None,
+        "13/1/2023 1:00": None,
+        "1/1/2023 24:00": None,
+        "1/1/2023 1:60": None,
+        "1/1/2023 1:5": None,
+        "1/1/23 1:05": None,
+        "1/1/02023 1:05": None,
+        " 1/1/2023 1:05": None,
+        "1/1/2023 1:05 ": None,
+        "1/1/2023  1:05": None,
+        "1/1/2023 1:05:00": None,
+        "2023-01-01 01:05:00": None,
+        "1/1/2023 1:05 PM": None,
+        "": None,
+        "N/A": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
+    got = {r.t: r.ts for r in df.select("t", parse_sale_time("t").alias("ts")).collect()}
+    assert got[None] is None
+    for text, want in cases.items():
+        assert (None if got[text] is None else got[text].strftime("%Y-%m-%d %H:%M:%S")) == want, text

@@ -30,16 +30,21 @@ def parse_sale_time(text) -> Column:
 
     Anything but the exact shape gives null (seconds, ISO dates, two-digit
     years, AM/PM, surrounding spaces, junk) and so do impossible dates such as
-    2/30/2024 or an hour of 24.
+    2/30/2024 or an hour of 24. One regular expression checks the shape; the
+    fields are then cut out with plain string functions and assembled as a UTC
+    instant, which is cheaper than several regex extractions per row and does
+    not depend on the session's time zone or date parser settings.
     """
     text = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, SALE_TIME_PATTERN, i).cast("int")
-
+    date, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    month = F.substring_index(date, "/", 1)
+    day = F.substring_index(F.substring_index(date, "/", 2), "/", -1)
+    year = F.substring_index(date, "/", -1)
+    hour, minute = F.substring_index(clock, ":", 1), F.substring_index(clock, ":", -1)
+    parts = [c.cast("int") for c in (year, month, day, hour, minute)]
     return F.when(
         text.rlike(SALE_TIME_PATTERN),
-        F.try_make_timestamp(part(3), part(1), part(2), part(4), part(5), F.lit(0), F.lit("UTC")),
+        F.try_make_timestamp(*parts, F.lit(0), F.lit("UTC")),
     )
 
 
