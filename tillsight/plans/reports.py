@@ -1,10 +1,11 @@
 """Report jobs over a data folder.
 
-Jobs marked *stored* read the cleaned sales table that the ingest step wrote
-(:func:`tillsight.plans.stored.stored_clean_sales`), as the nightly report
-programs do. The others clean ``txns`` on the fly inside the same plan: one
-scan, with the null check, parsing and aggregation in one code-generated
-stage before the shuffle.
+Every report over clean rows reads the stored cleaned sales table
+(:func:`tillsight.plans.stored.stored_clean_sales`): the ingest step scans
+``txns`` once, with the null check, time parsing and line totals, and each
+report then scans only the two or three columns it aggregates. The table is
+rewritten only when the input files change, so a batch of reports pays for
+cleaning once. Jobs over all raw rows (profiles, label maps) read ``txns``.
 """
 
 from __future__ import annotations
@@ -28,33 +29,39 @@ from tillsight.sources.tables import read_products, read_shoppers, read_txns
 
 
 def clean_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows of ``txns`` computed inside the caller's plan (no stored table)."""
     return clean_sales(read_txns(spark, data_dir))
 
 
-# Report jobs that read the stored cleaned sales table.
+def sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cleaned sales table of ``data_dir``."""
+    return stored_clean_sales(spark, data_dir)
+
+
+# Report jobs of the nightly report programs.
 
 def revenue_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total revenue per category, largest first (stored)."""
+    """Total revenue per category, largest first."""
     return revenue.revenue_by_category(stored_clean_sales(spark, data_dir))
 
 
 def top_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five biggest spenders (stored)."""
+    """The five biggest spenders."""
     return customers.top_customers(stored_clean_sales(spark, data_dir))
 
 
 def top_payment_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three most used payment modes per region (stored)."""
+    """Three most used payment modes per region."""
     return payments.top_payment_modes(stored_clean_sales(spark, data_dir))
 
 
 def daily_revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue with a bar scaled to the peak day (stored)."""
+    """Daily revenue with a bar scaled to the peak day."""
     return revenue.daily_revenue_trend(stored_clean_sales(spark, data_dir))
 
 
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase-frequency segment of every customer (stored).
+    """Purchase-frequency segment of every customer .
 
     The per-segment counts, the job's second result, come from
     :func:`customer_segments_report`.
@@ -68,122 +75,122 @@ def customer_segments_report(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return segments, customers.segment_summary(segments)
 
 
-# Report jobs that clean txns inside the plan.
+# Further reports over the cleaned table.
 
 def daily_revenue_job(spark, data_dir):
-    return revenue.daily_revenue(clean_txns(spark, data_dir))
+    return revenue.daily_revenue(sales(spark, data_dir))
 
 
 def peak_daily_revenue_job(spark, data_dir):
-    return revenue.peak_daily_revenue(clean_txns(spark, data_dir))
+    return revenue.peak_daily_revenue(sales(spark, data_dir))
 
 
 def monthly_revenue_job(spark, data_dir):
-    return revenue.monthly_revenue(clean_txns(spark, data_dir))
+    return revenue.monthly_revenue(sales(spark, data_dir))
 
 
 def average_order_value_job(spark, data_dir):
-    return revenue.average_order_value(clean_txns(spark, data_dir))
+    return revenue.average_order_value(sales(spark, data_dir))
 
 
 def most_sold_category_job(spark, data_dir):
-    return revenue.most_sold_category(clean_txns(spark, data_dir))
+    return revenue.most_sold_category(sales(spark, data_dir))
 
 
 def category_revenue_share_job(spark, data_dir):
-    return revenue.category_revenue_share(clean_txns(spark, data_dir))
+    return revenue.category_revenue_share(sales(spark, data_dir))
 
 
 def monthly_revenue_growth_job(spark, data_dir):
-    return revenue.monthly_revenue_growth(clean_txns(spark, data_dir))
+    return revenue.monthly_revenue_growth(sales(spark, data_dir))
 
 
 def daily_revenue_moving_average_job(spark, data_dir):
-    return revenue.daily_revenue_moving_average(clean_txns(spark, data_dir))
+    return revenue.daily_revenue_moving_average(sales(spark, data_dir))
 
 
 def region_category_rollup_job(spark, data_dir):
-    return revenue.region_category_rollup(clean_txns(spark, data_dir))
+    return revenue.region_category_rollup(sales(spark, data_dir))
 
 
 def returns_summary_job(spark, data_dir):
-    return revenue.returns_summary(clean_txns(spark, data_dir))
+    return revenue.returns_summary(sales(spark, data_dir))
 
 
 def year_over_year_category_revenue_job(spark, data_dir):
-    return revenue.year_over_year_category_revenue(clean_txns(spark, data_dir))
+    return revenue.year_over_year_category_revenue(sales(spark, data_dir))
 
 
 def hourly_weekday_profile_job(spark, data_dir):
-    return revenue.hourly_weekday_profile(clean_txns(spark, data_dir))
+    return revenue.hourly_weekday_profile(sales(spark, data_dir))
 
 
 def sales_anomaly_days_job(spark, data_dir):
-    return revenue.sales_anomaly_days(clean_txns(spark, data_dir))
+    return revenue.sales_anomaly_days(sales(spark, data_dir))
 
 
 def payment_mode_usage_job(spark, data_dir):
-    return payments.payment_mode_usage(clean_txns(spark, data_dir))
+    return payments.payment_mode_usage(sales(spark, data_dir))
 
 
 def payment_mode_monthly_share_job(spark, data_dir):
-    return payments.payment_mode_monthly_share(clean_txns(spark, data_dir))
+    return payments.payment_mode_monthly_share(sales(spark, data_dir))
 
 
 def purchase_frequency_job(spark, data_dir):
-    return customers.purchase_frequency(clean_txns(spark, data_dir))
+    return customers.purchase_frequency(sales(spark, data_dir))
 
 
 def segment_summary_job(spark, data_dir):
-    return customers.segment_summary(customers.customer_segments(clean_txns(spark, data_dir)))
+    return customers.segment_summary(customers.customer_segments(sales(spark, data_dir)))
 
 
 def segment_revenue_job(spark, data_dir):
-    return customers.segment_revenue(clean_txns(spark, data_dir))
+    return customers.segment_revenue(sales(spark, data_dir))
 
 
 def top_customers_by_region_job(spark, data_dir):
-    return customers.top_customers_by_region(clean_txns(spark, data_dir))
+    return customers.top_customers_by_region(sales(spark, data_dir))
 
 
 def customer_rfm_job(spark, data_dir):
-    return customers.customer_rfm(clean_txns(spark, data_dir))
+    return customers.customer_rfm(sales(spark, data_dir))
 
 
 def customer_cohorts_job(spark, data_dir):
-    return customers.customer_cohorts(clean_txns(spark, data_dir))
+    return customers.customer_cohorts(sales(spark, data_dir))
 
 
 def customer_region_spread_job(spark, data_dir):
-    return customers.customer_region_spread(clean_txns(spark, data_dir))
+    return customers.customer_region_spread(sales(spark, data_dir))
 
 
 def customer_purchase_sessions_job(spark, data_dir):
-    return customers.customer_purchase_sessions(clean_txns(spark, data_dir))
+    return customers.customer_purchase_sessions(sales(spark, data_dir))
 
 
 def category_pair_affinity_job(spark, data_dir):
-    return customers.category_pair_affinity(clean_txns(spark, data_dir))
+    return customers.category_pair_affinity(sales(spark, data_dir))
 
 
 def top_products_per_category_job(spark, data_dir):
-    return products.top_products_per_category(clean_txns(spark, data_dir))
+    return products.top_products_per_category(sales(spark, data_dir))
 
 
 def catalog_consistency_check_job(spark, data_dir):
-    return catalog.catalog_consistency_check(clean_txns(spark, data_dir), read_products(spark, data_dir))
+    return catalog.catalog_consistency_check(sales(spark, data_dir), read_products(spark, data_dir))
 
 
 def price_deviation_from_catalog_job(spark, data_dir):
-    return catalog.price_deviation_from_catalog(clean_txns(spark, data_dir), read_products(spark, data_dir))
+    return catalog.price_deviation_from_catalog(sales(spark, data_dir), read_products(spark, data_dir))
 
 
 def tier_region_revenue_job(spark, data_dir):
-    return catalog.tier_region_revenue(clean_txns(spark, data_dir), read_shoppers(spark, data_dir))
+    return catalog.tier_region_revenue(sales(spark, data_dir), read_shoppers(spark, data_dir))
 
 
 def unregistered_customer_sales_job(spark, data_dir):
-    return catalog.unregistered_customer_sales(clean_txns(spark, data_dir), read_shoppers(spark, data_dir))
+    return catalog.unregistered_customer_sales(sales(spark, data_dir), read_shoppers(spark, data_dir))
 
 
 def label_normalization_map_job(spark, data_dir):
@@ -191,8 +198,7 @@ def label_normalization_map_job(spark, data_dir):
 
 
 def normalized_revenue_by_category_job(spark, data_dir):
-    txns = read_txns(spark, data_dir)
-    return catalog.normalized_revenue_by_category(clean_sales(txns), txns)
+    return catalog.normalized_revenue_by_category(sales(spark, data_dir), read_txns(spark, data_dir))
 
 
 def txns_column_profile_job(spark, data_dir):
@@ -205,43 +211,43 @@ def late_arrival_report_job(spark, data_dir):
 
 def query_sales_sql_job(spark, data_dir):
     """Clean rows registered as ``sales``; transactions per region by SQL."""
-    return sql_reports.query_sales(clean_txns(spark, data_dir), sql_reports.REGION_TRANSACTIONS)
+    return sql_reports.query_sales(sales(spark, data_dir), sql_reports.REGION_TRANSACTIONS)
 
 
 def sql_sales_reports_job(spark, data_dir):
-    """The SQL report job over the stored cleaned table (stored)."""
+    """The SQL report job over the stored cleaned table."""
     return sql_reports.sql_sales_reports(stored_clean_sales(spark, data_dir))
 
 
 # Approximate, sampled and learned reports.
 
 def approx_distinct_customers_by_region_job(spark, data_dir):
-    return estimates.approx_distinct_customers_by_region(clean_txns(spark, data_dir))
+    return estimates.approx_distinct_customers_by_region(sales(spark, data_dir))
 
 
 def approx_daily_distinct_customers_job(spark, data_dir):
-    return estimates.approx_daily_distinct_customers(clean_txns(spark, data_dir))
+    return estimates.approx_daily_distinct_customers(sales(spark, data_dir))
 
 
 def approx_order_value_quantiles_job(spark, data_dir):
-    return estimates.approx_order_value_quantiles(clean_txns(spark, data_dir))
+    return estimates.approx_order_value_quantiles(sales(spark, data_dir))
 
 
 def approx_top_products_job(spark, data_dir):
-    return estimates.approx_top_products(clean_txns(spark, data_dir))
+    return estimates.approx_top_products(sales(spark, data_dir))
 
 
 def sampled_category_revenue_job(spark, data_dir):
-    return estimates.sampled_category_revenue(clean_txns(spark, data_dir))
+    return estimates.sampled_category_revenue(sales(spark, data_dir))
 
 
 def customer_kmeans_segments_job(spark, data_dir):
-    return learning.customer_kmeans_segments(clean_txns(spark, data_dir))
+    return learning.customer_kmeans_segments(sales(spark, data_dir))
 
 
 def product_recommendations_job(spark, data_dir):
-    return learning.product_recommendations(clean_txns(spark, data_dir))
+    return learning.product_recommendations(sales(spark, data_dir))
 
 
 def daily_revenue_forecast_job(spark, data_dir):
-    return learning.daily_revenue_forecast(clean_txns(spark, data_dir))
+    return learning.daily_revenue_forecast(sales(spark, data_dir))
