@@ -66,3 +66,24 @@ def test_segment_job_second_result(spark, sf_mid):
     segments, summary = reports.customer_segments_report(spark, sf_mid)
     assert summary.columns == ["segment", "count"]
     assert_same_rows(summary, sf_mid, customers.SEGMENT_SUMMARY_SQL)
+
+
+def test_sessions_chain_across_chunks(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    start = dt.datetime(2024, 3, 1, 23, 0)
+    # made-up purchases: one customer buying every 20 minutes across midnight,
+    # then a 31-minute gap; a second customer with two purchases at the same time
+    times = [start + dt.timedelta(minutes=20 * i) for i in range(6)] + [start + dt.timedelta(minutes=131)]
+    rows = [("C1", t, Decimal("1.00")) for t in times] + [("C2", start, Decimal("2.00"))] * 2
+    sales = spark.createDataFrame(rows, "customer_id string, timestamp timestamp, total_amount decimal(23,2)")
+    got = sorted(
+        (r.customer_id, str(r.session_start), str(r.session_end), r.sales_rows, float(r.revenue))
+        for r in customers.customer_purchase_sessions(sales, chunk_seconds=3600).collect()
+    )
+    assert got == [
+        ("C1", "2024-03-01 23:00:00", "2024-03-02 00:40:00", 6, 6.0),
+        ("C1", "2024-03-02 01:11:00", "2024-03-02 01:11:00", 1, 1.0),
+        ("C2", "2024-03-01 23:00:00", "2024-03-01 23:00:00", 2, 4.0),
+    ]
