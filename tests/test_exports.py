@@ -150,3 +150,69 @@ def test_schema_check(spark, sf_mid):
         names = header.split(",")
         assert got[f].header_in_order == (names == list(SALE_COLUMNS))
         assert got[f].header_complete == (sorted(names) == sorted(SALE_COLUMNS))
+
+
+def toggle_field_count(line: str) -> int:
+    """Fields when every double quote toggles quoting, commas inside quotes not counting."""
+    inside, n = False, 1
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+        elif ch == "," and not inside:
+            n += 1
+    return n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_schema_check_line_counts(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    lines = spark.read.parquet(f"{data_dir}/export_lines.parquet")
+    got = {r.file_name: r for r in export_schema_check(lines).collect()}
+    _, all_lines = duck_run(data_dir, "SELECT file_name, line_no, line FROM export_lines")
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for f, no, line in all_lines:
+        w = want[f]
+        if no == 1:
+            continue
+        if line == "":
+            w[1] += 1
+            continue
+        w[0] += 1
+        n = toggle_field_count(line)
+        w[2] += n < 9
+        w[3] += n > 9
+    for f, (data, blank, short, long) in want.items():
+        r = got[f]
+        assert (r.data_lines, r.blank_lines, r.short_lines, r.long_lines) == (data, blank, short, long), f
+
+
+def test_file_quality_matches_plain_python(spark, sf_mid, expected_rows):
+    from tillsight.operators.quality import export_file_quality
+
+    lines = spark.read.parquet(f"{sf_mid}/export_lines.parquet")
+    got = {r.file_name: r for r in export_file_quality(lines).collect()}
+    want = defaultdict(lambda: [0, 0, 0])
+    _, files = duck_run(sf_mid, "SELECT DISTINCT file_name FROM export_lines")
+    for (f,) in files:
+        want[f]
+    for row in expected_rows:
+        w = want[row[-1]]
+        w[0] += 1
+        if all(v is not None for v in row[:9]):
+            w[1] += 1
+            m = SALE_TIME.match(row[6])
+            ok = False
+            if m:
+                import datetime as dt
+
+                mo, d, y, h, mi = (int(x) for x in m.groups())
+                try:
+                    dt.datetime(y, mo, d, h, mi)
+                    ok = True
+                except ValueError:
+                    ok = False
+            w[2] += not ok
+    assert set(got) == set(want)
+    for f, (data, kept, unparsed) in want.items():
+        r = got[f]
+        assert (r.data_rows, r.kept_rows, r.dropped_rows, r.unparsed_timestamps) == (data, kept, data - kept, unparsed), f

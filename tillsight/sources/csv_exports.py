@@ -79,21 +79,24 @@ def parse_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
     return bound.select(*typed, *extra)
 
 
-def read_sales_csv_files(spark: SparkSession, path: str, schema: T.StructType = SALES_SCHEMA) -> DataFrame:
-    """Read CSV export files whose header lists the sale columns in export order.
-
-    A declared schema avoids the inference pass; ``enforceSchema=False`` makes
-    Spark check each file's header against the schema instead of binding
-    columns silently by position. Files from tills that reorder columns go
-    through the landing table and :func:`parse_export_lines` instead.
+def read_sales_csv_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV export files with a header line.
+
+    Without ``schema`` the column types are inferred, which costs an extra
+    pass over the files and types whole-number prices as int. With a declared
+    schema (``SALES_SCHEMA`` for the exports) there is no inference pass, and
+    ``enforceSchema=False`` makes Spark check each file's header against the
+    schema instead of binding columns silently by position. Empty and ``""``
+    fields read as null, short lines are padded with nulls and extra fields are
+    dropped. Files from tills that reorder columns go through the landing
+    table and :func:`parse_export_lines` instead.
     """
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(path)
-    )
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    if schema is None:
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.option("enforceSchema", False).schema(schema)
+    return reader.csv(path)
 
 
 def _field_count(line: Column) -> Column:
