@@ -11,7 +11,7 @@ import pytest
 
 from tillsight.operators import cleaning, customers, payments, revenue
 from tillsight.schema import SALES_SCHEMA
-from tillsight.sources.csv_exports import read_sales_csv_files
+from tillsight.sources.csv_exports import read_sales_csv
 
 # Made-up export for the test: a leading-zero time, a junk time, a negative
 # quantity, a missing customer, a quoted empty product and a cut-off line.
@@ -34,7 +34,7 @@ def edge_sales(request, spark, scratch):
     with open(os.path.join(folder, "edge.csv"), "w") as fh:
         fh.write(EDGE_CSV)
     schema = None if request.param == "inferred" else SALES_SCHEMA
-    return read_sales_csv_files(spark, folder, schema)
+    return read_sales_csv(spark, folder, schema)
 
 
 def rows(df):
@@ -82,3 +82,20 @@ def test_empty_input_gives_no_rows_and_null_peak(spark):
     assert revenue.daily_revenue_trend(sales).count() == 0
     assert revenue.peak_daily_revenue(sales).collect()[0].peak_revenue is None
     assert revenue.most_sold_category(sales).count() == 0
+
+
+def test_csv_ingest_job_writes_table_and_counts(spark, scratch):
+    from tillsight.plans.ingest import audit_counts, ingest_sales_csv
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "edge.csv"), "w") as fh:
+        fh.write(EDGE_CSV)
+    target = os.path.join(scratch, "clean")
+    table, audit = ingest_sales_csv(spark, folder, target)
+    assert audit_counts(audit) == {"rows_before": 8, "rows_after": 5, "rows_dropped": 3}
+    assert table.count() == 5
+    assert dict(table.dtypes)["total_amount"] == "decimal(23,2)"
+    # a second run replaces the table instead of adding to it
+    table, _ = ingest_sales_csv(spark, folder, target)
+    assert spark.read.parquet(target).count() == 5

@@ -87,3 +87,11 @@ def test_sessions_chain_across_chunks(spark):
         ("C1", "2024-03-02 01:11:00", "2024-03-02 01:11:00", 1, 1.0),
         ("C2", "2024-03-01 23:00:00", "2024-03-01 23:00:00", 2, 4.0),
     ]
+
+
+def test_segment_job_writes_summary(spark, sf_small, scratch):
+    path = f"{scratch}/summary"
+    segments = reports.customer_segments_job(spark, sf_small, summary_path=path)
+    stored = {r.segment: r["count"] for r in spark.read.parquet(path).collect()}
+    counted = {r.segment: r["count"] for r in segments.groupBy("segment").count().collect()}
+    assert stored == counted

@@ -27,7 +27,8 @@ from tillsight.functions import all_present
 from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.quality import export_file_quality
 from tillsight.schema import SALE_COLUMNS
-from tillsight.sources.csv_exports import export_schema_check, parse_export_lines
+from tillsight.schema import SALES_SCHEMA
+from tillsight.sources.csv_exports import export_schema_check, parse_export_lines, read_sales_csv
 from tillsight.sources.store import read_sales, write_sales
 from tillsight.sources.tables import read_export_lines
 
@@ -64,6 +65,26 @@ def ingest_sales_exports(lines: DataFrame, target: str) -> tuple[DataFrame, Obse
     return read_sales(lines.sparkSession, target, schema=cleaned.schema), audit
 
 
+def ingest_sales_csv(spark: SparkSession, csv_path: str, target: str, schema=SALES_SCHEMA) -> tuple[DataFrame, Observation]:
+    """The ingest job for CSV files on storage: read with the header and a
+    declared schema, drop incomplete rows, parse sale times, add line totals
+    and replace the Parquet table at ``target``.
+
+    The files are read once: the row counts before and after dropping come
+    from an observation on the same pass that writes the table.
+    """
+    audit = Observation("csv_ingest_audit")
+    raw = read_sales_csv(spark, csv_path, schema)
+    observed = raw.observe(
+        audit,
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(all_present(raw)).alias("rows_after"),
+    )
+    cleaned = clean_sales(observed)
+    write_sales(cleaned, target, mode="overwrite")
+    return read_sales(spark, target, schema=cleaned.schema), audit
+
+
 def audit_counts(audit: Observation) -> dict:
     counts = dict(audit.get)
     counts["rows_dropped"] = counts["rows_before"] - counts["rows_after"]

@@ -24,6 +24,7 @@ from tillsight.operators import (
     sql_reports,
 )
 from tillsight.operators.cleaning import clean_sales
+from tillsight.config import fresh_work_path
 from tillsight.plans.stored import stored_clean_sales
 from tillsight.sources.tables import read_products, read_shoppers, read_txns
 
@@ -60,13 +61,15 @@ def daily_revenue_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_revenue_trend(stored_clean_sales(spark, data_dir))
 
 
-def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchase-frequency segment of every customer .
+def customer_segments_job(spark: SparkSession, data_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Purchase-frequency segment of every customer, from the stored cleaned table.
 
-    The per-segment counts, the job's second result, come from
-    :func:`customer_segments_report`.
+    The job's second result, customers per segment, is written as Parquet to
+    ``summary_path`` (a fresh folder under the shared folder by default).
     """
-    return customers.customer_segments(stored_clean_sales(spark, data_dir))
+    segments, summary = customer_segments_report(spark, data_dir)
+    summary.write.mode("overwrite").parquet(summary_path or fresh_work_path(spark, "segment_summary"))
+    return segments
 
 
 def customer_segments_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

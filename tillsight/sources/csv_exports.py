@@ -79,7 +79,7 @@ def parse_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
     return bound.select(*typed, *extra)
 
 
-def read_sales_csv_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV export files with a header line.
 
     Without ``schema`` the column types are inferred, which costs an extra

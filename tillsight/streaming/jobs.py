@@ -5,8 +5,9 @@
   exactly-once across restarts.
 * :func:`start_daily_revenue` and :func:`start_payment_mode_usage` keep
   running aggregates in the state store (no watermark: a late row still
-  updates its own group) and publish the full, small result table after
-  every micro-batch. A replayed micro-batch rewrites the same result.
+  updates its own group) and emit the groups each micro-batch changed. The
+  updates are written under the micro-batch id, so a replayed micro-batch
+  rewrites the same folder; :func:`read_latest` gives the current totals.
 * :func:`start_hourly_revenue` aggregates hourly windows of sale time with a
   watermark: a window is emitted once the lateness bound has passed and rows
   arriving after their window closed are dropped.
@@ -50,13 +51,21 @@ def start_sales_ingest(stream: DataFrame, table: str, checkpoint: str, once: boo
     return _trigger(writer, once).start(table)
 
 
-def _publish(result: str):
+def _append_updates(result: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.write.mode("overwrite").parquet(f"{result}/batch_id={epoch_id}")
 
     return write
 
 
+def read_latest(spark: SparkSession, result: str, keys) -> DataFrame:
+    """Current value of every group: its update from the latest micro-batch."""
+    updates = spark.read.parquet(result)
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("latest")
+    return updates.groupBy(*keys).agg(latest).select(*keys, *[f"latest.{c}" for c in values])
+
+
 def daily_revenue_stream(stream: DataFrame) -> DataFrame:
     """Running revenue per UTC sale day of the clean rows (null day for unreadable times)."""
     return (
@@ -69,9 +78,9 @@ def daily_revenue_stream(stream: DataFrame) -> DataFrame:
 def start_daily_revenue(stream: DataFrame, result: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     writer = (
         daily_revenue_stream(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish(result))
+        .foreachBatch(_append_updates(result))
     )
     return _trigger(writer, once).start()
 
@@ -79,9 +88,9 @@ def start_daily_revenue(stream: DataFrame, result: str, checkpoint: str, once: b
 def start_payment_mode_usage(stream: DataFrame, result: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     writer = (
         payment_mode_usage(clean_sales(stream))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_publish(result))
+        .foreachBatch(_append_updates(result))
     )
     return _trigger(writer, once).start()
 
