@@ -14,9 +14,9 @@ a whole number and ``price`` a decimal number, rounded half up to cents;
 anything else reads as null.
 
 Everything is expressed with built-in column functions, so parsing runs in
-the JVM inside the scan stage. Each data line is joined to its file's header
-row (one row per file); adaptive execution broadcasts the header side when it
-is small and splits a very large file's lines over several tasks when not.
+the JVM inside the scan stage. Data lines of files with the canonical header
+bind by position; only the files with another header are joined to their
+header positions (see :func:`parse_export_lines`).
 """
 
 from __future__ import annotations
@@ -49,27 +49,40 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+CANONICAL_HEADER = ",".join(SALE_COLUMNS)
+
+
+def reordered_headers(lines: DataFrame) -> DataFrame:
+    """file_name and the 1-based position of each sale column, for files whose
+    header line is not the canonical one (0 when a name is missing)."""
+    headers = file_headers(lines.filter(F.col("line") != CANONICAL_HEADER))
+    return headers.select(
+        "file_name", *[F.array_position("header", c).cast("int").alias(f"at_{c}") for c in SALE_COLUMNS]
+    )
+
+
 def parse_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
     """Typed sale rows, one per non-blank data line, columns bound by header name.
 
-    Output: the nine sale columns (``timestamp`` still text), plus
-    ``file_name`` when ``keep_file`` is set.
+    Lines of files with the canonical header bind by position. Only files
+    whose header differs (reordered columns, other names) are joined to their
+    header positions; that side holds one small row per such file, so
+    adaptive execution broadcasts it when its runtime size allows and the
+    data lines are not shuffled. Output: the nine sale columns (``timestamp``
+    still text), plus ``file_name`` when ``keep_file`` is set.
     """
-    headers = file_headers(lines).select(
-        "file_name", *[F.array_position("header", c).cast("int").alias(f"at_{c}") for c in SALE_COLUMNS]
-    )
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", csv_fields("line").alias("fields")
     )
-    bound = data.join(headers, "file_name", "inner")
+    bound = data.join(reordered_headers(lines), "file_name", "left")
 
-    def field(name: str) -> Column:
-        at = F.col(f"at_{name}")
+    def field(index: int, name: str) -> Column:
+        at = F.coalesce(F.col(f"at_{name}"), F.lit(index + 1))
         return F.when(at > 0, csv_unquote(F.try_element_at("fields", at)))
 
     typed = []
-    for f in SALES_SCHEMA.fields:
-        value = field(f.name)
+    for i, f in enumerate(SALES_SCHEMA.fields):
+        value = field(i, f.name)
         if f.name == "quantity":
             value = typed_quantity(value)
         elif f.name == "price":
