@@ -51,11 +51,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf_mid, job, sql, ordered):
+def test_report_matches_duckdb_statement(spark, sf_mid, job, sql, ordered):
     assert_same_rows(job(spark, sf_mid), sf_mid, sql, ordered=ordered)
 
 
-def test_sql_jobs_match_reference_sql(spark, sf_mid):
+def test_sql_jobs_match_duckdb_statements(spark, sf_mid):
     from tillsight.operators import sql_reports
 
     assert_same_rows(reports.query_sales_sql_job(spark, sf_mid), sf_mid, sql_reports.QUERY_SALES_SQL)

@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_table_job_matches_reference_sql(spark, sf_mid, job, sql):
+def test_table_job_matches_duckdb_statement(spark, sf_mid, job, sql):
     assert_same_rows(job(spark, sf_mid), sf_mid, sql)
 
 

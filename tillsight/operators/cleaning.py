@@ -72,7 +72,7 @@ def good_rows(raw: DataFrame, subset=None) -> DataFrame:
     return clean_sales(raw, subset).filter(F.col("timestamp").isNotNull())
 
 
-# Reference statements in DuckDB's dialect over the input table ``txns``,
+# The same rules as DuckDB statements over the input table ``txns``,
 # used by the tests to check the operators above on real tables.
 
 CLEAN_SALES_SQL = r"""

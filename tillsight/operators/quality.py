@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.functions import parse_sale_time, utc_date
+from tillsight.functions import all_present, parse_sale_time, utc_date
+from tillsight.schema import SALE_COLUMNS
+from tillsight.sources.csv_exports import file_headers, parse_export_lines
 
 
 def txns_column_profile(df: DataFrame) -> DataFrame:
@@ -93,10 +95,6 @@ def export_file_quality(lines: DataFrame) -> DataFrame:
     kept rows have all nine sale columns; unparsed_timestamps counts kept rows
     whose sale time does not parse. Files with only a header report zeros.
     """
-    from tillsight.functions import all_present
-    from tillsight.schema import SALE_COLUMNS
-    from tillsight.sources.csv_exports import file_headers, parse_export_lines
-
     rows = parse_export_lines(lines, keep_file=True)
     kept = all_present(rows, SALE_COLUMNS)
     per_file = rows.groupBy("file_name").agg(

@@ -260,7 +260,8 @@ def sales_anomaly_days(sales: DataFrame, window_days: int = 28, threshold: float
     return scored.filter((F.col("baseline_sd") > 0) & (F.abs("z") > threshold))
 
 
-# Reference statements in DuckDB's dialect; ``sales`` is the cleaned table.
+# The reports as DuckDB statements; ``sales`` is the cleaned table. The tests run
+# them on the same tables and compare.
 
 REVENUE_BY_CATEGORY_SQL = WITH_CLEAN_SALES + """
 SELECT category, sum(total_amount) AS total_revenue FROM sales GROUP BY 1 ORDER BY 2 DESC, 1
