@@ -47,6 +47,7 @@ CASES = [
     (reports.normalized_revenue_by_category_job, catalog.NORMALIZED_REVENUE_BY_CATEGORY_SQL, False),
     (reports.txns_column_profile_job, quality.TXNS_COLUMN_PROFILE_SQL, False),
     (reports.late_arrival_report_job, quality.LATE_ARRIVAL_REPORT_SQL, False),
+    (reports.store_daily_revenue_job, revenue.STORE_DAILY_REVENUE_SQL, False),
 ]
 
 

@@ -362,3 +362,28 @@ FROM d JOIN base USING (date), bounds
 WHERE d.date - 28 >= bounds.first_day AND base.n = 28 AND base.baseline_sd > 0
   AND abs((d.daily_revenue::DOUBLE - base.baseline_mean) / base.baseline_sd) > 3
 """
+
+
+def store_of(export_file):
+    """Store code of an export file named ``<store>/<file>.csv`` (null if unnamed)."""
+    c = F.col(export_file) if isinstance(export_file, str) else export_file
+    store = F.regexp_extract(c, r"^([^/]+)/", 1)
+    return F.when(store != "", store)
+
+
+def store_daily_revenue(sales: DataFrame) -> DataFrame:
+    """store, date, sales_rows, revenue per store and UTC sale day.
+
+    The store is the folder of the export file the row came in; rows whose
+    sale time does not parse form the store's null-date row.
+    """
+    return sales.groupBy(store_of("export_file").alias("store"), utc_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("sales_rows"), money_sum("total_amount").alias("revenue")
+    )
+
+
+STORE_DAILY_REVENUE_SQL = WITH_CLEAN_SALES + """
+SELECT nullif(regexp_extract(export_file, '^([^/]+)/', 1), '') AS store, timestamp::DATE AS date,
+       count(*) AS sales_rows, sum(total_amount) AS revenue
+FROM sales GROUP BY 1, 2
+"""

@@ -254,3 +254,8 @@ def product_recommendations_job(spark, data_dir):
 
 def daily_revenue_forecast_job(spark, data_dir):
     return learning.daily_revenue_forecast(sales(spark, data_dir))
+
+
+def store_daily_revenue_job(spark, data_dir):
+    """Revenue per store and sale day."""
+    return revenue.store_daily_revenue(sales(spark, data_dir))
