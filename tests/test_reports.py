@@ -96,3 +96,14 @@ def test_segment_job_writes_summary(spark, sf_small, scratch):
     stored = {r.segment: r["count"] for r in spark.read.parquet(path).collect()}
     counted = {r.segment: r["count"] for r in segments.groupBy("segment").count().collect()}
     assert stored == counted
+
+
+def test_flat_history_gives_no_anomaly_and_no_error(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    # made-up history: 40 days of identical revenue, then one spike
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(days=d), Decimal("100.00")) for d in range(40)]
+    rows.append((dt.datetime(2024, 2, 10), Decimal("900.00")))
+    sales = spark.createDataFrame(rows, "timestamp timestamp, total_amount decimal(23,2)")
+    assert revenue.sales_anomaly_days(sales).count() == 0

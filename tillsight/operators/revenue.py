@@ -255,7 +255,13 @@ def sales_anomaly_days(sales: DataFrame, window_days: int = 28, threshold: float
             F.coalesce(mean, F.lit(0.0)).alias("baseline_mean"),
             F.coalesce(F.sqrt(var), F.lit(0.0)).alias("baseline_sd"),
         )
-        .withColumn("z", (F.col("daily_revenue").cast("double") - F.col("baseline_mean")) / F.col("baseline_sd"))
+        .withColumn(
+            "z",
+            F.when(
+                F.col("baseline_sd") > 0,
+                (F.col("daily_revenue").cast("double") - F.col("baseline_mean")) / F.col("baseline_sd"),
+            ),
+        )
     )
     return scored.filter((F.col("baseline_sd") > 0) & (F.abs("z") > threshold))
 
