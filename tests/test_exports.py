@@ -8,6 +8,8 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import duck_run, normalise
@@ -216,3 +218,29 @@ def test_file_quality_matches_plain_python(spark, sf_mid, expected_rows):
     for f, (data, kept, unparsed) in want.items():
         r = got[f]
         assert (r.data_rows, r.kept_rows, r.dropped_rows, r.unparsed_timestamps) == (data, kept, data - kept, unparsed), f
+
+
+field_text = st.text(alphabet='ab ,".1-', max_size=8)
+header_orders = st.permutations(list(SALE_COLUMNS))
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(header_orders, st.lists(st.lists(field_text, max_size=12), min_size=1, max_size=12))
+def test_generated_lines_match_plain_python(spark, header, lines_fields):
+    # made-up export file: random fields joined with commas, quotes included
+    lines = [",".join(header)] + [",".join(fields) for fields in lines_fields]
+    rows = [("gen/f.csv", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = parse_export_lines(df).collect()
+    want = []
+    for line in lines[1:]:
+        if line == "":
+            continue
+        fields = split_line(line)
+        row = []
+        for name in SALE_COLUMNS:
+            pos = header.index(name)
+            text = value(fields[pos]) if pos < len(fields) else None
+            row.append(typed(name, text))
+        want.append(tuple(row))
+    assert normalise(got) == normalise(want)
