@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tests.conftest import normalise
 from tillsight.operators.dedup import latest_sale_versions
 from tillsight.plans import upsert
