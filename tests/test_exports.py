@@ -243,3 +243,12 @@ def test_generated_lines_match_plain_python(spark, header, lines_fields):
             row.append(typed(name, text))
         want.append(tuple(row))
     assert normalise(got) == normalise(want)
+
+
+def test_header_missing_a_name_gives_null_column(spark):
+    # made-up export file whose header lacks the price column
+    header = "transaction_id,customer_id,product_id,category,quantity,cost,timestamp,region,payment_mode"
+    rows = [("x/a.csv", 1, header), ("x/a.csv", 2, 'T1,C1,P1,"Toys, Games",2,9.99,1/5/2023 7:05,North,UPI')]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = parse_export_lines(df).collect()
+    assert len(got) == 1 and got[0].price is None and got[0].category == "Toys, Games" and got[0].quantity == 2

@@ -29,12 +29,9 @@ def csv_fields(line) -> Column:
 def csv_unquote(field) -> Column:
     """Value of one raw CSV field: quotes removed, doubled quotes undone.
 
-    An empty field and a quoted empty field (``""``) give null.
+    A field that opens with a quote loses it and its closing quote (if any);
+    an empty field and a quoted empty field (``""``) give null.
     """
     field = F.col(field) if isinstance(field, str) else field
-    quoted = field.startswith('"')
-    inner = F.regexp_replace(F.regexp_replace(field, r'^"|"$', ""), '""', '"')
-    value = F.when(quoted & (F.length(field) >= 2) & field.endswith('"'), inner).when(
-        quoted, F.regexp_replace(F.substring(field, 2, 1 << 30), '""', '"')
-    ).otherwise(field)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*?)"?$', 1), '""', '"')
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

@@ -75,21 +75,26 @@ def parse_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
         "file_name", csv_fields("line").alias("fields")
     )
     bound = data.join(reordered_headers(lines), "file_name", "left")
-
-    def field(index: int, name: str) -> Column:
-        at = F.coalesce(F.col(f"at_{name}"), F.lit(index + 1))
-        return F.when(at > 0, csv_unquote(F.try_element_at("fields", at)))
-
+    # One projection per step, so each field is cut out and unquoted once.
+    raw = bound.select(
+        "file_name",
+        *[
+            # position 0: the header lacks this name, so the column is null
+            F.try_element_at("fields", F.nullif(F.coalesce(F.col(f"at_{name}"), F.lit(i + 1)), F.lit(0))).alias(name)
+            for i, name in enumerate(SALE_COLUMNS)
+        ],
+    )
+    texts = raw.select("file_name", *[csv_unquote(name).alias(name) for name in SALE_COLUMNS])
     typed = []
-    for i, f in enumerate(SALES_SCHEMA.fields):
-        value = field(i, f.name)
+    for f in SALES_SCHEMA.fields:
+        value = F.col(f.name)
         if f.name == "quantity":
             value = typed_quantity(value)
         elif f.name == "price":
             value = typed_price(value)
         typed.append(value.cast(f.dataType).alias(f.name))
     extra = [F.col("file_name")] if keep_file else []
-    return bound.select(*typed, *extra)
+    return texts.select(*typed, *extra)
 
 
 def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
