@@ -31,6 +31,7 @@ from tillsight.sources.tables import read_txns
 
 
 def _ledger(spark: SparkSession, target: str):
+    """Ledger entries: one small row per merged arrival day (bounded by the calendar)."""
     try:
         return spark.read.parquet(f"{target}/_ledger").select("day", "version", "committed_at").collect()
     except AnalysisException:
@@ -87,6 +88,7 @@ def merge_days(spark: SparkSession, target: str, arrivals: DataFrame, days) -> s
 def pending_days(spark: SparkSession, target: str, arrivals: DataFrame) -> list:
     """Arrival days present in ``arrivals`` that the ledger does not list yet."""
     done = set(merged_days(spark, target))
+    # one row per calendar day, computed by a distributed distinct
     days = arrival_day(arrivals).select("arrival_day").distinct().collect()
     return sorted(r[0] for r in days if r[0] not in done)
 
