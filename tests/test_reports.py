@@ -107,3 +107,13 @@ def test_flat_history_gives_no_anomaly_and_no_error(spark):
     rows.append((dt.datetime(2024, 2, 10), Decimal("900.00")))
     sales = spark.createDataFrame(rows, "timestamp timestamp, total_amount decimal(23,2)")
     assert revenue.sales_anomaly_days(sales).count() == 0
+
+
+def test_profile_of_empty_and_null_columns(spark):
+    # made-up rows: one column always null, one text column with an empty value
+    df = spark.createDataFrame([("a", None), ("", None), ("a", None)], "t string, n int")
+    got = {r.column_name: r for r in quality.txns_column_profile(df).collect()}
+    assert (got["t"].rows, got["t"].nulls, got["t"].distinct_values, got["t"].min_length, got["t"].max_length) == (3, 0, 2, 0, 1)
+    assert (got["n"].rows, got["n"].nulls, got["n"].distinct_values, got["n"].min_length) == (3, 3, 0, None)
+    empty = quality.txns_column_profile(spark.createDataFrame([], "t string")).collect()
+    assert [(r.rows, r.nulls, r.distinct_values) for r in empty] == [(0, 0, 0)]

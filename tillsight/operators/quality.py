@@ -14,33 +14,32 @@ from tillsight.sources.csv_exports import file_headers, parse_export_lines
 def txns_column_profile(df: DataFrame) -> DataFrame:
     """column_name, rows, nulls, distinct_values, min_length, max_length per column.
 
-    One aggregate computes every column's figures in a single scan; lengths
-    are filled for text columns only.
+    Each column is profiled by its own two-level aggregate: rows are first
+    grouped by the column's value (partially in every task, so only distinct
+    values cross the shuffle), then the groups give the row count, the nulls,
+    the number of distinct values and the text lengths. Each branch scans a
+    single column, so the branches together read the table once; no row is
+    multiplied per column as a single multi-distinct aggregate would do.
+    Lengths are filled for text columns only.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-        ]
-        if isinstance(field.dataType, T.StringType):
-            aggs += [F.min(F.length(c)).alias(f"lo{i}"), F.max(F.length(c)).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, field in enumerate(df.schema.fields):
+    parts = []
+    for field in df.schema.fields:
         text = isinstance(field.dataType, T.StringType)
-        entries.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.col("rows").alias("rows"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"d{i}").alias("distinct_values"),
-                (F.col(f"lo{i}") if text else F.lit(None)).cast("int").alias("min_length"),
-                (F.col(f"hi{i}") if text else F.lit(None)).cast("int").alias("max_length"),
-            )
+        per_value = df.groupBy(F.col(field.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        length = F.length("v") if text else F.lit(None)
+        parts.append(
+            per_value.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                F.count("v").alias("distinct_values"),
+                F.min(length).cast("int").alias("min_length"),
+                F.max(length).cast("int").alias("max_length"),
+            ).select(F.lit(field.name).alias("column_name"), "rows", "nulls", "distinct_values", "min_length", "max_length")
         )
-    return wide.select(F.inline(F.array(*entries)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def late_arrival_report(txns: DataFrame, late_after_days: int = 1) -> DataFrame:
