@@ -48,6 +48,7 @@ CASES = [
     (reports.txns_column_profile_job, quality.TXNS_COLUMN_PROFILE_SQL, False),
     (reports.late_arrival_report_job, quality.LATE_ARRIVAL_REPORT_SQL, False),
     (reports.store_daily_revenue_job, revenue.STORE_DAILY_REVENUE_SQL, False),
+    (reports.store_category_mix_job, revenue.STORE_CATEGORY_MIX_SQL, False),
 ]
 
 

@@ -393,3 +393,35 @@ SELECT nullif(regexp_extract(export_file, '^([^/]+)/', 1), '') AS store, timesta
        count(*) AS sales_rows, sum(total_amount) AS revenue
 FROM sales GROUP BY 1, 2
 """
+
+
+def store_category_mix(sales: DataFrame) -> DataFrame:
+    """store, month, category, revenue, share of the store's revenue in that month.
+
+    Dated clean rows only. The store-month totals are a second aggregate of
+    the (store, month, category) sums, joined back on (store, month): both
+    sides are already aggregated. share is null when the store-month total
+    is zero.
+    """
+    dated = sales.filter(F.col("timestamp").isNotNull())
+    mix = dated.groupBy(
+        store_of("export_file").alias("store"), utc_month("timestamp").alias("month"), "category"
+    ).agg(money_sum("total_amount").alias("revenue"))
+    totals = mix.groupBy("store", "month").agg(money_sum("revenue").alias("store_revenue"))
+    totals = totals.select(F.col("store").alias("t_store"), F.col("month").alias("t_month"), "store_revenue")
+    share = F.when(
+        F.col("store_revenue") != 0, F.col("revenue").cast("double") / F.col("store_revenue").cast("double")
+    )
+    on = F.col("store").eqNullSafe(F.col("t_store")) & (F.col("month") == F.col("t_month"))
+    return mix.join(totals, on).select("store", "month", "category", "revenue", share.alias("share"))
+
+
+STORE_CATEGORY_MIX_SQL = WITH_CLEAN_SALES + """
+SELECT nullif(regexp_extract(export_file, '^([^/]+)/', 1), '') AS store, strftime(timestamp, '%Y-%m') AS month,
+       category, sum(total_amount) AS revenue,
+       CASE WHEN sum(sum(total_amount)) OVER w <> 0
+            THEN sum(total_amount)::DOUBLE / (sum(sum(total_amount)) OVER w)::DOUBLE END AS share
+FROM sales WHERE timestamp IS NOT NULL
+GROUP BY 1, 2, 3
+WINDOW w AS (PARTITION BY nullif(regexp_extract(export_file, '^([^/]+)/', 1), ''), strftime(timestamp, '%Y-%m'))
+"""

@@ -259,3 +259,8 @@ def daily_revenue_forecast_job(spark, data_dir):
 def store_daily_revenue_job(spark, data_dir):
     """Revenue per store and sale day."""
     return revenue.store_daily_revenue(sales(spark, data_dir))
+
+
+def store_category_mix_job(spark, data_dir):
+    """Each category's share of a store's monthly revenue."""
+    return revenue.store_category_mix(sales(spark, data_dir))
