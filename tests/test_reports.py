@@ -118,3 +118,12 @@ def test_profile_of_empty_and_null_columns(spark):
     assert (got["n"].rows, got["n"].nulls, got["n"].distinct_values, got["n"].min_length) == (3, 3, 0, None)
     empty = quality.txns_column_profile(spark.createDataFrame([], "t string")).collect()
     assert [(r.rows, r.nulls, r.distinct_values) for r in empty] == [(0, 0, 0)]
+
+
+def test_reports_from_threads_share_one_stored_table(spark, sf_small):
+    from concurrent.futures import ThreadPoolExecutor
+
+    jobs = [reports.revenue_by_category_job, reports.top_customers_job, reports.daily_revenue_job, reports.purchase_frequency_job]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(lambda job: job(spark, sf_small).count(), jobs))
+    assert all(c > 0 for c in counts)

@@ -9,6 +9,7 @@ so a batch of reports in one application cleans the input once.
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,11 @@ from tillsight.sources.store import read_sales, write_sales
 from tillsight.sources.tables import read_txns, table_path
 
 
+# Jobs started from several threads of one application share the stored
+# table; only one of them checks and rewrites it at a time.
+_STORE_LOCK = threading.Lock()
+
+
 def _signature(spark: SparkSession, source: DataFrame) -> str:
     files = "\n".join(sorted(source.inputFiles()))
     return hashlib.sha256(files.encode()).hexdigest()
@@ -41,11 +47,12 @@ def stored_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     location = clean_sales_location(spark, data_dir)
     table, marker = f"{location}/table", f"{location}/_source"
     signature = _signature(spark, txns)
-    try:
-        current = spark.read.text(marker).first()
-    except AnalysisException:
-        current = None
-    if current is None or current[0] != signature:
-        write_sales(clean_sales(txns), table, mode="overwrite")
-        spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    return spark.read.parquet(table)
+    with _STORE_LOCK:
+        try:
+            current = spark.read.text(marker).first()
+        except AnalysisException:
+            current = None
+        if current is None or current[0] != signature:
+            write_sales(clean_sales(txns), table, mode="overwrite")
+            spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+        return spark.read.parquet(table)
