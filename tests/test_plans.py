@@ -22,8 +22,9 @@ def test_report_scans_only_its_columns(spark, sf_small):
     assert schemas == ["category:string,total_amount:decimal(23,2)"]
 
 
-def test_top_customers_is_a_take_ordered(spark, sf_small):
-    assert "TakeOrderedAndProject" in plan_text(reports.top_customers_job(spark, sf_small))
+@pytest.mark.parametrize("job", [reports.top_customers_job, reports.most_sold_category_job, reports.approx_top_products_job])
+def test_global_top_k_is_a_take_ordered(spark, sf_small, job):
+    assert "TakeOrderedAndProject" in plan_text(job(spark, sf_small))
 
 
 @pytest.mark.parametrize(
