@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -167,6 +168,8 @@ def toggle_field_count(line: str) -> int:
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_schema_check_line_counts(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
+    if not os.path.exists(f"{data_dir}/export_lines.parquet"):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     lines = spark.read.parquet(f"{data_dir}/export_lines.parquet")
     got = {r.file_name: r for r in export_schema_check(lines).collect()}
     _, all_lines = duck_run(data_dir, "SELECT file_name, line_no, line FROM export_lines")
