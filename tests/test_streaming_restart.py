@@ -46,3 +46,39 @@ def test_restart_with_new_files(spark, sf_small, scratch):
     assert normalise(daily.collect()) == normalise(daily_revenue(clean_sales(txns)).collect())
     usage = jobs.read_latest(spark, out["usage"][0], ["region", "payment_mode"])
     assert normalise(usage.collect()) == normalise(payment_mode_usage(clean_sales(txns)).collect())
+
+
+def test_watermark_drops_rows_after_their_window_closed(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillsight.schema import TXNS_SCHEMA
+
+    def row(tid, sale_time, received):
+        # made-up sale rows for the test
+        return (tid, "C1", "P1", "Books", 1, Decimal("10.00"), sale_time, "North", "Cash", "s1/a.csv", received)
+
+    landing = os.path.join(scratch, "landing")
+    t0 = dt.datetime(2024, 3, 1, 12, 0)
+    batches = [
+        [row("T1", "3/1/2024 10:15", t0), row("T2", "3/1/2024 10:45", t0)],
+        # pushes the watermark (1 day) to 3/2 09:00
+        [row("T3", "3/3/2024 9:00", t0 + dt.timedelta(days=2))],
+        # 3/1 10:xx closed long ago: dropped; 3/2 20:00 is within the bound: kept
+        [row("T4", "3/1/2024 10:30", t0 + dt.timedelta(days=3)), row("T5", "3/2/2024 20:00", t0 + dt.timedelta(days=3))],
+        # moves the watermark past every earlier window so they are emitted
+        [row("T6", "3/9/2024 9:00", t0 + dt.timedelta(days=9))],
+    ]
+    table, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "hourly_ckpt")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, TXNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/part={i}")
+        jobs.run_to_end(jobs.start_hourly_revenue(jobs.sale_stream(spark, landing, 1), table, ckpt, lateness="1 day"))
+    got = {
+        (str(r.window_start), r.category): (r.sales_rows, str(r.revenue))
+        for r in spark.read.parquet(table).collect()
+    }
+    assert got == {
+        ("2024-03-01 10:00:00", "Books"): (2, "20.00"),
+        ("2024-03-02 20:00:00", "Books"): (1, "10.00"),
+        ("2024-03-03 09:00:00", "Books"): (1, "10.00"),
+    }
