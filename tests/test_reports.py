@@ -127,3 +127,27 @@ def test_reports_from_threads_share_one_stored_table(spark, sf_small):
     with ThreadPoolExecutor(max_workers=4) as pool:
         counts = list(pool.map(lambda job: job(spark, sf_small).count(), jobs))
     assert all(c > 0 for c in counts)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (reports.daily_revenue_job, revenue.DAILY_REVENUE_SQL),
+        (reports.monthly_revenue_job, revenue.MONTHLY_REVENUE_SQL),
+        (reports.hourly_weekday_profile_job, revenue.HOURLY_WEEKDAY_PROFILE_SQL),
+        (reports.customer_rfm_job, customers.CUSTOMER_RFM_SQL),
+    ],
+    ids=["daily", "monthly", "hourly", "rfm"],
+)
+def test_calendar_reports_ignore_session_time_zone(spark, sf_mid, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = job(spark, sf_mid).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    from tests.conftest import duck_run, normalise, same_row
+
+    _, expected = duck_run(sf_mid, sql)
+    a, b = normalise([tuple(r) for r in rows]), normalise(expected)
+    assert len(a) == len(b) and all(same_row(x, y) for x, y in zip(a, b))
