@@ -80,187 +80,187 @@ def customer_segments_report(spark: SparkSession, data_dir: str) -> tuple[DataFr
 
 # Further reports over the cleaned table.
 
-def daily_revenue_job(spark, data_dir):
+def daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_revenue(sales(spark, data_dir))
 
 
-def peak_daily_revenue_job(spark, data_dir):
+def peak_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.peak_daily_revenue(sales(spark, data_dir))
 
 
-def monthly_revenue_job(spark, data_dir):
+def monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_revenue(sales(spark, data_dir))
 
 
-def average_order_value_job(spark, data_dir):
+def average_order_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.average_order_value(sales(spark, data_dir))
 
 
-def most_sold_category_job(spark, data_dir):
+def most_sold_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.most_sold_category(sales(spark, data_dir))
 
 
-def category_revenue_share_job(spark, data_dir):
+def category_revenue_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.category_revenue_share(sales(spark, data_dir))
 
 
-def monthly_revenue_growth_job(spark, data_dir):
+def monthly_revenue_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_revenue_growth(sales(spark, data_dir))
 
 
-def daily_revenue_moving_average_job(spark, data_dir):
+def daily_revenue_moving_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.daily_revenue_moving_average(sales(spark, data_dir))
 
 
-def region_category_rollup_job(spark, data_dir):
+def region_category_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.region_category_rollup(sales(spark, data_dir))
 
 
-def returns_summary_job(spark, data_dir):
+def returns_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.returns_summary(sales(spark, data_dir))
 
 
-def year_over_year_category_revenue_job(spark, data_dir):
+def year_over_year_category_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.year_over_year_category_revenue(sales(spark, data_dir))
 
 
-def hourly_weekday_profile_job(spark, data_dir):
+def hourly_weekday_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.hourly_weekday_profile(sales(spark, data_dir))
 
 
-def sales_anomaly_days_job(spark, data_dir):
+def sales_anomaly_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.sales_anomaly_days(sales(spark, data_dir))
 
 
-def payment_mode_usage_job(spark, data_dir):
+def payment_mode_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payment_mode_usage(sales(spark, data_dir))
 
 
-def payment_mode_monthly_share_job(spark, data_dir):
+def payment_mode_monthly_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payment_mode_monthly_share(sales(spark, data_dir))
 
 
-def purchase_frequency_job(spark, data_dir):
+def purchase_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.purchase_frequency(sales(spark, data_dir))
 
 
-def segment_summary_job(spark, data_dir):
+def segment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_summary(customers.customer_segments(sales(spark, data_dir)))
 
 
-def segment_revenue_job(spark, data_dir):
+def segment_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.segment_revenue(sales(spark, data_dir))
 
 
-def top_customers_by_region_job(spark, data_dir):
+def top_customers_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.top_customers_by_region(sales(spark, data_dir))
 
 
-def customer_rfm_job(spark, data_dir):
+def customer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_rfm(sales(spark, data_dir))
 
 
-def customer_cohorts_job(spark, data_dir):
+def customer_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohorts(sales(spark, data_dir))
 
 
-def customer_region_spread_job(spark, data_dir):
+def customer_region_spread_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_region_spread(sales(spark, data_dir))
 
 
-def customer_purchase_sessions_job(spark, data_dir):
+def customer_purchase_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_purchase_sessions(sales(spark, data_dir))
 
 
-def category_pair_affinity_job(spark, data_dir):
+def category_pair_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.category_pair_affinity(sales(spark, data_dir))
 
 
-def top_products_per_category_job(spark, data_dir):
+def top_products_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_products_per_category(sales(spark, data_dir))
 
 
-def catalog_consistency_check_job(spark, data_dir):
+def catalog_consistency_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_consistency_check(sales(spark, data_dir), read_products(spark, data_dir))
 
 
-def price_deviation_from_catalog_job(spark, data_dir):
+def price_deviation_from_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.price_deviation_from_catalog(sales(spark, data_dir), read_products(spark, data_dir))
 
 
-def tier_region_revenue_job(spark, data_dir):
+def tier_region_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.tier_region_revenue(sales(spark, data_dir), read_shoppers(spark, data_dir))
 
 
-def unregistered_customer_sales_job(spark, data_dir):
+def unregistered_customer_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.unregistered_customer_sales(sales(spark, data_dir), read_shoppers(spark, data_dir))
 
 
-def label_normalization_map_job(spark, data_dir):
+def label_normalization_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.label_normalization_map(read_txns(spark, data_dir))
 
 
-def normalized_revenue_by_category_job(spark, data_dir):
+def normalized_revenue_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.normalized_revenue_by_category(sales(spark, data_dir), read_txns(spark, data_dir))
 
 
-def txns_column_profile_job(spark, data_dir):
+def txns_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.txns_column_profile(read_txns(spark, data_dir))
 
 
-def late_arrival_report_job(spark, data_dir):
+def late_arrival_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrival_report(read_txns(spark, data_dir))
 
 
-def query_sales_sql_job(spark, data_dir):
+def query_sales_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows registered as ``sales``; transactions per region by SQL."""
     return sql_reports.query_sales(sales(spark, data_dir), sql_reports.REGION_TRANSACTIONS)
 
 
-def sql_sales_reports_job(spark, data_dir):
+def sql_sales_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL report job over the stored cleaned table."""
     return sql_reports.sql_sales_reports(stored_clean_sales(spark, data_dir))
 
 
 # Approximate, sampled and learned reports.
 
-def approx_distinct_customers_by_region_job(spark, data_dir):
+def approx_distinct_customers_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_distinct_customers_by_region(sales(spark, data_dir))
 
 
-def approx_daily_distinct_customers_job(spark, data_dir):
+def approx_daily_distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_daily_distinct_customers(sales(spark, data_dir))
 
 
-def approx_order_value_quantiles_job(spark, data_dir):
+def approx_order_value_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_order_value_quantiles(sales(spark, data_dir))
 
 
-def approx_top_products_job(spark, data_dir):
+def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_top_products(sales(spark, data_dir))
 
 
-def sampled_category_revenue_job(spark, data_dir):
+def sampled_category_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sampled_category_revenue(sales(spark, data_dir))
 
 
-def customer_kmeans_segments_job(spark, data_dir):
+def customer_kmeans_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.customer_kmeans_segments(sales(spark, data_dir))
 
 
-def product_recommendations_job(spark, data_dir):
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.product_recommendations(sales(spark, data_dir))
 
 
-def daily_revenue_forecast_job(spark, data_dir):
+def daily_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.daily_revenue_forecast(sales(spark, data_dir))
 
 
-def store_daily_revenue_job(spark, data_dir):
+def store_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per store and sale day."""
     return revenue.store_daily_revenue(sales(spark, data_dir))
 
 
-def store_category_mix_job(spark, data_dir):
+def store_category_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of a store's monthly revenue."""
     return revenue.store_category_mix(sales(spark, data_dir))

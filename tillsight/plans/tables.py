@@ -60,17 +60,17 @@ def quarantine_bad_sales_job(
     return spark.read.parquet(quarantine)
 
 
-def dedup_exact_rows_job(spark, data_dir):
+def dedup_exact_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.dedup_exact_rows(read_txns(spark, data_dir))
 
 
-def dedup_reexported_sales_job(spark, data_dir):
+def dedup_reexported_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.dedup_reexported_sales(read_txns(spark, data_dir))
 
 
-def latest_sale_versions_job(spark, data_dir):
+def latest_sale_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.latest_sale_versions(read_txns(spark, data_dir))
 
 
-def repeated_transaction_report_job(spark, data_dir):
+def repeated_transaction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.repeated_transaction_report(read_txns(spark, data_dir))
