@@ -1,5 +1,7 @@
 """DataFrame operators: cleaning, deduplication and reports.
 
-Every operator is a lazy transformation of DataFrames; none collects, caches
-or prints.
+Operators are lazy transformations of DataFrames; none collects or prints.
+The learned models and the category affinity report first store their
+(aggregated) input with ``DataFrame.checkpoint()`` in the shared checkpoint
+folder, because several passes read it.
 """

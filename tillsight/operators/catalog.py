@@ -9,7 +9,7 @@ runtime size is small and falls back to a sort-merge join when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import match_key, money_sum, utc_month
@@ -95,10 +95,10 @@ def label_normalization_map(txns: DataFrame, kinds=LABEL_KINDS) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     keyed = stacked.withColumn("match_key", match_key("raw_value"))
-    canonical = keyed.groupBy("kind", "match_key").agg(
-        F.min_by("raw_value", F.struct(-F.col("rows"), F.col("raw_value"))).alias("canonical")
-    )
-    return keyed.join(canonical, ["kind", "match_key"]).select("kind", "raw_value", "canonical", "rows")
+    # one row per spelling: the window over a match key sees only its spellings
+    w = Window.partitionBy("kind", "match_key").orderBy(F.desc("rows"), F.asc("raw_value"))
+    canonical = F.first("raw_value").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return keyed.select("kind", "raw_value", canonical.alias("canonical"), "rows")
 
 
 def normalized_revenue_by_category(sales: DataFrame, txns: DataFrame) -> DataFrame:

@@ -37,13 +37,8 @@ def payment_mode_monthly_share(sales: DataFrame) -> DataFrame:
     usage = dated.groupBy(utc_month("timestamp").alias("month"), "payment_mode").agg(
         F.count(F.lit(1)).alias("usage_count")
     )
-    month_rows = usage.groupBy("month").agg(F.sum("usage_count").alias("month_rows"))
-    return usage.join(month_rows, "month").select(
-        "month",
-        "payment_mode",
-        "usage_count",
-        (F.col("usage_count") / F.col("month_rows")).alias("share"),
-    )
+    month_rows = F.sum("usage_count").over(Window.partitionBy("month"))
+    return usage.select("month", "payment_mode", "usage_count", (F.col("usage_count") / month_rows).alias("share"))
 
 
 PAYMENT_MODE_USAGE_SQL = WITH_CLEAN_SALES + """

@@ -9,7 +9,7 @@ category, region or day does not skew the exchange. Money stays exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import money_sum, utc_date, utc_hour, utc_month, utc_year
@@ -101,23 +101,23 @@ def most_sold_category(sales: DataFrame, n: int = 1) -> DataFrame:
 def category_revenue_share(sales: DataFrame) -> DataFrame:
     """category, total_revenue, share of all revenue (null when the grand total is zero)."""
     per_category = sales.groupBy("category").agg(money_sum("total_amount").alias("total_revenue"))
-    grand = sales.agg(money_sum("total_amount")).scalar()
+    # the grand total is the sum of the category totals: the subquery reuses
+    # the same aggregation instead of scanning the table again
+    grand = per_category.agg(money_sum("total_revenue")).scalar()
     share = F.when(grand != 0, F.col("total_revenue").cast("double") / grand.cast("double"))
     return per_category.withColumn("share", share)
 
 
-def _with_previous(df: DataFrame, keys, period: str, step_expr, value: str, prev: str) -> DataFrame:
-    """Attach the value of the same keys in the immediately preceding period.
+def _with_previous(df: DataFrame, key: str, period: str, previous_of, value: str, prev: str) -> DataFrame:
+    """Attach the value of the same ``key`` in the immediately preceding period.
 
-    A left self-join of the (small, already aggregated) table on
-    ``period = step_expr(previous period)``.
+    ``df`` is already aggregated to one row per (key, period); a window per
+    key ordered by period reads the row before and keeps its value only when
+    that row is the period just before (``previous_of(period)``).
     """
-    previous = df.select(
-        *[F.col(k) for k in keys],
-        step_expr(F.col(period)).alias(period),
-        F.col(value).alias(prev),
-    )
-    return df.join(previous, on=[*keys, period], how="left")
+    w = Window.partitionBy(key).orderBy(period)
+    before = F.lag(F.col(period)).over(w)
+    return df.withColumn(prev, F.when(before == previous_of(F.col(period)), F.lag(F.col(value)).over(w)))
 
 
 def monthly_revenue_growth(sales: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def monthly_revenue_growth(sales: DataFrame) -> DataFrame:
         "category", F.trunc(utc_date("timestamp"), "month").alias("month_start")
     ).agg(money_sum("total_amount").alias("revenue"))
     joined = _with_previous(
-        monthly, ["category"], "month_start", lambda m: F.add_months(m, 1), "revenue", "prev_revenue"
+        monthly, "category", "month_start", lambda m: F.add_months(m, -1), "revenue", "prev_revenue"
     )
     growth = F.when(
         F.col("prev_revenue") != 0,
@@ -149,9 +149,10 @@ def monthly_revenue_growth(sales: DataFrame) -> DataFrame:
 def daily_revenue_moving_average(sales: DataFrame, days: int = 7) -> DataFrame:
     """date, daily_revenue, trailing_7d_revenue, moving_avg_7d.
 
-    The trailing total over calendar days d-6..d is built by letting each day
-    contribute to the seven dates it covers and summing per date: a
-    distributed aggregate, with no single-partition window over all dates.
+    The trailing total over calendar days d-6..d is built by letting each
+    day's total contribute to the seven dates it covers (its own date at
+    offset 0) and summing per date: one distributed aggregate over the daily
+    totals, with no join back and no single-partition window over all dates.
     """
     daily = (
         sales.filter(F.col("timestamp").isNotNull())
@@ -160,9 +161,14 @@ def daily_revenue_moving_average(sales: DataFrame, days: int = 7) -> DataFrame:
     )
     spread = daily.select(
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"), "date", "daily_revenue"
-    ).select(F.date_add("date", F.col("offset")).alias("date"), "daily_revenue")
-    trailing = spread.groupBy("date").agg(money_sum("daily_revenue").alias(f"trailing_{days}d_revenue"))
-    return daily.join(trailing, "date", "inner").select(
+    ).select(F.date_add("date", F.col("offset")).alias("date"), "offset", "daily_revenue")
+    own = F.col("offset") == 0
+    per_date = spread.groupBy("date").agg(
+        F.max(F.when(own, F.col("daily_revenue"))).alias("daily_revenue"),
+        F.count_if(own).alias("has_sales"),
+        money_sum("daily_revenue").alias(f"trailing_{days}d_revenue"),
+    )
+    return per_date.filter(F.col("has_sales") > 0).select(
         "date",
         "daily_revenue",
         f"trailing_{days}d_revenue",
@@ -199,13 +205,13 @@ def year_over_year_category_revenue(sales: DataFrame) -> DataFrame:
     """category, year, revenue, prev_year_revenue, change versus the year before."""
     yearly = (
         sales.filter(F.col("timestamp").isNotNull())
-        .groupBy("category", utc_year("timestamp").alias("year"))
+        .groupBy("category", utc_year("timestamp").cast("int").alias("year"))
         .agg(money_sum("total_amount").alias("revenue"))
     )
-    joined = _with_previous(yearly, ["category"], "year", lambda y: y + 1, "revenue", "prev_year_revenue")
+    joined = _with_previous(yearly, "category", "year", lambda y: y - 1, "revenue", "prev_year_revenue")
     return joined.select(
         "category",
-        F.col("year").cast("int").alias("year"),
+        "year",
         "revenue",
         "prev_year_revenue",
         (F.col("revenue") - F.col("prev_year_revenue")).cast(MONEY).alias("change"),
@@ -225,45 +231,41 @@ def sales_anomaly_days(sales: DataFrame, window_days: int = 28, threshold: float
     """date, daily_revenue, baseline_mean, baseline_sd, z for days far from the last four weeks.
 
     The baseline of day d is the mean and sample standard deviation of
-    revenue over days d-28..d-1, days without sales counting as 0. Each day
-    contributes its revenue and square to the 28 dates that follow it; the
-    sums per date give the moments, so days without sales need no rows.
-    Only days with at least 28 days of history (d - 28 >= first day) qualify.
+    revenue over days d-28..d-1, days without sales counting as 0. Each day's
+    total contributes its revenue and square to the 28 dates that follow it,
+    and itself at offset 0; one aggregate per date then gives the moments,
+    so days without sales need no rows and nothing is joined back. Only days
+    with at least 28 days of history (d - 28 >= first day) qualify.
     """
     daily = (
         sales.filter(F.col("timestamp").isNotNull())
         .groupBy(utc_date("timestamp").alias("date"))
         .agg(money_sum("total_amount").alias("daily_revenue"))
     )
+    # the first sale day: Spark answers this from the sale-time column alone
     first_day = daily.agg(F.min("date")).scalar()
-    rev = F.col("daily_revenue").cast("double")
     spread = daily.select(
-        F.explode(F.sequence(F.lit(1), F.lit(window_days))).alias("offset"),
-        "date",
-        rev.alias("r"),
-    ).select(F.date_add("date", F.col("offset")).alias("date"), "r")
-    moments = spread.groupBy("date").agg(F.sum("r").alias("s"), F.sum(F.col("r") * F.col("r")).alias("ss"))
+        F.explode(F.sequence(F.lit(0), F.lit(window_days))).alias("offset"), "date", "daily_revenue"
+    ).select(F.date_add("date", F.col("offset")).alias("date"), "offset", "daily_revenue")
+    own, past = F.col("offset") == 0, F.col("offset") > 0
+    r = F.col("daily_revenue").cast("double")
+    per_date = spread.groupBy("date").agg(
+        F.max(F.when(own, F.col("daily_revenue"))).alias("daily_revenue"),
+        F.count_if(own).alias("has_sales"),
+        F.sum(F.when(past, r).otherwise(0.0)).alias("s"),
+        F.sum(F.when(past, r * r).otherwise(0.0)).alias("ss"),
+    )
     n = float(window_days)
     mean = F.col("s") / F.lit(n)
     var = F.greatest((F.col("ss") - F.col("s") * F.col("s") / F.lit(n)) / F.lit(n - 1.0), F.lit(0.0))
-    scored = (
-        daily.filter(F.date_sub("date", window_days) >= first_day)
-        .join(moments, "date", "left")
-        .select(
-            "date",
-            "daily_revenue",
-            F.coalesce(mean, F.lit(0.0)).alias("baseline_mean"),
-            F.coalesce(F.sqrt(var), F.lit(0.0)).alias("baseline_sd"),
-        )
-        .withColumn(
-            "z",
-            F.when(
-                F.col("baseline_sd") > 0,
-                (F.col("daily_revenue").cast("double") - F.col("baseline_mean")) / F.col("baseline_sd"),
-            ),
-        )
+    scored = per_date.filter((F.col("has_sales") > 0) & (F.date_sub("date", window_days) >= first_day)).select(
+        "date", "daily_revenue", mean.alias("baseline_mean"), F.sqrt(var).alias("baseline_sd")
+    )
+    z = F.when(
+        F.col("baseline_sd") > 0,
+        (F.col("daily_revenue").cast("double") - F.col("baseline_mean")) / F.col("baseline_sd"),
     )
-    return scored.filter((F.col("baseline_sd") > 0) & (F.abs("z") > threshold))
+    return scored.withColumn("z", z).filter((F.col("baseline_sd") > 0) & (F.abs("z") > threshold))
 
 
 # The reports as DuckDB statements; ``sales`` is the cleaned table. The tests run
@@ -398,22 +400,17 @@ FROM sales GROUP BY 1, 2
 def store_category_mix(sales: DataFrame) -> DataFrame:
     """store, month, category, revenue, share of the store's revenue in that month.
 
-    Dated clean rows only. The store-month totals are a second aggregate of
-    the (store, month, category) sums, joined back on (store, month): both
-    sides are already aggregated. share is null when the store-month total
-    is zero.
+    Dated clean rows only. The store-month total is a window sum over the
+    (store, month, category) sums, so each window partition holds one row per
+    category. share is null when the store-month total is zero.
     """
     dated = sales.filter(F.col("timestamp").isNotNull())
     mix = dated.groupBy(
         store_of("export_file").alias("store"), utc_month("timestamp").alias("month"), "category"
     ).agg(money_sum("total_amount").alias("revenue"))
-    totals = mix.groupBy("store", "month").agg(money_sum("revenue").alias("store_revenue"))
-    totals = totals.select(F.col("store").alias("t_store"), F.col("month").alias("t_month"), "store_revenue")
-    share = F.when(
-        F.col("store_revenue") != 0, F.col("revenue").cast("double") / F.col("store_revenue").cast("double")
-    )
-    on = F.col("store").eqNullSafe(F.col("t_store")) & (F.col("month") == F.col("t_month"))
-    return mix.join(totals, on).select("store", "month", "category", "revenue", share.alias("share"))
+    total = F.sum("revenue").over(Window.partitionBy("store", "month"))
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    return mix.select("store", "month", "category", "revenue", share.alias("share"))
 
 
 STORE_CATEGORY_MIX_SQL = WITH_CLEAN_SALES + """
