@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tillsight.functions import all_present, parse_sale_time, utc_date
 from tillsight.schema import SALE_COLUMNS
-from tillsight.sources.csv_exports import file_headers, parse_export_lines
+from tillsight.sources.csv_exports import bind_export_lines
 
 
 def txns_column_profile(df: DataFrame) -> DataFrame:
@@ -92,18 +92,19 @@ def export_file_quality(lines: DataFrame) -> DataFrame:
 
     Rows are read as by :func:`tillsight.sources.csv_exports.parse_export_lines`;
     kept rows have all nine sale columns; unparsed_timestamps counts kept rows
-    whose sale time does not parse. Files with only a header report zeros.
+    whose sale time does not parse. Every line takes part in one aggregate
+    per file (header and blank lines count nothing), so files with only a
+    header report zeros without a second pass over the lines.
     """
-    rows = parse_export_lines(lines, keep_file=True)
-    kept = all_present(rows, SALE_COLUMNS)
+    rows = bind_export_lines(lines)
+    data = F.col("is_data")
+    kept = data & all_present(rows, SALE_COLUMNS)
     per_file = rows.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_rows"),
+        F.count_if(data).alias("data_rows"),
         F.count_if(kept).alias("kept_rows"),
         F.count_if(kept & parse_sale_time("timestamp").isNull()).alias("unparsed_timestamps"),
     )
-    files = file_headers(lines).select("file_name")
-    counts = files.join(per_file, "file_name", "left").na.fill(0, ["data_rows", "kept_rows", "unparsed_timestamps"])
-    return counts.select(
+    return per_file.select(
         "file_name",
         "data_rows",
         "kept_rows",

@@ -61,30 +61,34 @@ def reordered_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
-    """Typed sale rows, one per non-blank data line, columns bound by header name.
-
-    Lines of files with the canonical header bind by position. Only files
-    whose header differs (reordered columns, other names) are joined to their
-    header positions; that side holds one small row per such file, so
-    adaptive execution broadcasts it when its runtime size allows and the
-    data lines are not shuffled. Output: the nine sale columns (``timestamp``
-    still text), plus ``file_name`` when ``keep_file`` is set.
+def bind_export_lines(lines: DataFrame, data_only: bool = False) -> DataFrame:
+    """Every line with ``file_name``, ``is_data`` and the nine typed sale columns.
+
+    ``is_data`` marks non-blank lines after the header; the sale columns are
+    bound by header name as described in :func:`parse_export_lines` and are
+    null on other lines. Lines of files with the canonical header bind by
+    position; only files whose header differs are joined to their header
+    positions, a side with one small row per such file that adaptive
+    execution broadcasts when its runtime size allows, so the lines are not
+    shuffled. With ``data_only`` only the data lines are returned.
     """
-    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "file_name", csv_fields("line").alias("fields")
+    is_data = (F.col("line_no") > 1) & (F.col("line") != "")
+    data = lines.filter(is_data) if data_only else lines
+    data = data.select(
+        "file_name", is_data.alias("is_data"), F.when(is_data, csv_fields("line")).alias("fields")
     )
     bound = data.join(reordered_headers(lines), "file_name", "left")
     # One projection per step, so each field is cut out and unquoted once.
     raw = bound.select(
         "file_name",
+        "is_data",
         *[
             # position 0: the header lacks this name, so the column is null
             F.try_element_at("fields", F.nullif(F.coalesce(F.col(f"at_{name}"), F.lit(i + 1)), F.lit(0))).alias(name)
             for i, name in enumerate(SALE_COLUMNS)
         ],
     )
-    texts = raw.select("file_name", *[csv_unquote(name).alias(name) for name in SALE_COLUMNS])
+    texts = raw.select("file_name", "is_data", *[csv_unquote(name).alias(name) for name in SALE_COLUMNS])
     typed = []
     for f in SALES_SCHEMA.fields:
         value = F.col(f.name)
@@ -93,8 +97,18 @@ def parse_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
         elif f.name == "price":
             value = typed_price(value)
         typed.append(value.cast(f.dataType).alias(f.name))
-    extra = [F.col("file_name")] if keep_file else []
-    return texts.select(*typed, *extra)
+    return texts.select("file_name", "is_data", *typed)
+
+
+def parse_export_lines(lines: DataFrame, keep_file: bool = False) -> DataFrame:
+    """Typed sale rows, one per non-blank data line, columns bound by header name.
+
+    Output: the nine sale columns (``timestamp`` still text), plus
+    ``file_name`` when ``keep_file`` is set.
+    """
+    rows = bind_export_lines(lines, data_only=True)
+    extra = ["file_name"] if keep_file else []
+    return rows.select(*SALE_COLUMNS, *extra)
 
 
 def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
