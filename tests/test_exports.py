@@ -255,3 +255,24 @@ def test_header_missing_a_name_gives_null_column(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     got = parse_export_lines(df).collect()
     assert len(got) == 1 and got[0].price is None and got[0].category == "Toys, Games" and got[0].quantity == 2
+
+
+def test_uncommitted_batch_is_invisible_and_redone(spark, sf_small, scratch):
+    from tillsight.operators.cleaning import clean_sales
+
+    lines = spark.read.parquet(f"{sf_small}/export_lines.parquet")
+    file_day = F.to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1))
+    table, ledger = f"{scratch}/t", f"{scratch}/l"
+    ingest.ingest_new_export_files(spark, lines.filter(file_day < "2024-01-01"), table, ledger)
+    # a run that stopped after writing its rows but before its ledger entry
+    later = lines.filter(file_day >= "2024-01-01")
+    orphan = clean_sales(parse_export_lines(later, keep_file=True), SALE_COLUMNS).select(
+        *SALE_COLUMNS, "total_amount", F.col("file_name").alias("source_file")
+    )
+    orphan.write.parquet(f"{table}/batch=bstopped")
+    before = ingest.read_ingested_table(spark, table, ledger).count()
+    ingest.ingest_new_export_files(spark, lines, table, ledger)
+    got = ingest.read_ingested_table(spark, table, ledger)
+    full, _ = ingest.ingest_sales_exports(lines, f"{scratch}/full")
+    assert before < got.count()
+    assert normalise(got.drop("source_file").collect()) == normalise(full.collect())

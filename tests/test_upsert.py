@@ -48,3 +48,17 @@ def test_later_arrival_replaces_earlier(spark, scratch):
     got = {r.transaction_id: r for r in upsert.read_upsert_table(spark, target).collect()}
     assert got["T1"].quantity == 3 and got["T2"].export_file == "s1/c.csv"
     assert upsert.merge_pending_days(spark, target, df) == 0
+
+
+def test_version_written_without_ledger_entry_is_ignored(spark, sf_small, scratch):
+    txns = spark.read.parquet(f"{sf_small}/txns.parquet")
+    target = f"{scratch}/c"
+    days = upsert.pending_days(spark, target, txns)
+    upsert.merge_days(spark, target, txns, days[:3])
+    current = normalise(upsert.read_upsert_table(spark, target).collect())
+    # a merge that stopped after writing its version but before committing it
+    txns.limit(5).write.parquet(f"{target}/versions/v-stopped")
+    assert normalise(upsert.read_upsert_table(spark, target).collect()) == current
+    assert upsert.pending_days(spark, target, txns) == days[3:]
+    upsert.merge_pending_days(spark, target, txns)
+    assert normalise(upsert.read_upsert_table(spark, target).collect()) == normalise(latest_sale_versions(txns).collect())
