@@ -276,3 +276,19 @@ def test_uncommitted_batch_is_invisible_and_redone(spark, sf_small, scratch):
     full, _ = ingest.ingest_sales_exports(lines, f"{scratch}/full")
     assert before < got.count()
     assert normalise(got.drop("source_file").collect()) == normalise(full.collect())
+
+
+def test_a_very_long_quoted_field_parses(spark):
+    # a made-up line whose category is very long
+    long = "a,b" * 70_000
+    header = "transaction_id,customer_id,product_id,category,quantity,price,timestamp,region,payment_mode"
+    rows = [("f", 1, header), ("f", 2, f'T1,C1,P1,"{long}",2,1.50,1/5/2023 7:05,North,Cash')]
+    got = parse_export_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string")).first()
+    assert got.category == long and got.quantity == 2 and got.payment_mode == "Cash"
+
+
+def test_a_line_break_after_a_sale_time_is_not_accepted(spark):
+    from tillsight.functions.time import parse_sale_time
+
+    times = spark.createDataFrame([("1/5/2023 7:05",), ("1/5/2023 7:05\n",)], "t string")
+    assert [r[0] is None for r in times.select(parse_sale_time("t")).collect()] == [False, True]

@@ -151,3 +151,28 @@ def test_calendar_reports_ignore_session_time_zone(spark, sf_mid, job, sql):
     _, expected = duck_run(sf_mid, sql)
     a, b = normalise([tuple(r) for r in rows]), normalise(expected)
     assert len(a) == len(b) and all(same_row(x, y) for x, y in zip(a, b))
+
+
+def test_a_replaced_input_file_is_cleaned_again(spark, sf_small, scratch):
+    from tillsight.plans.stored import stored_clean_sales
+
+    txns = spark.read.parquet(f"{sf_small}/txns.parquet")
+    path = f"{scratch}/txns.parquet"
+    txns.write.parquet(path)
+    before = stored_clean_sales(spark, scratch)
+    rows = before.count()
+    assert stored_clean_sales(spark, scratch).inputFiles() == before.inputFiles()
+    txns.limit(500).write.mode("overwrite").parquet(path)
+    assert stored_clean_sales(spark, scratch).count() <= 500 < rows == before.count()
+
+
+def test_equal_days_before_a_spike_give_no_anomaly(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillsight.operators.revenue import sales_anomaly_days
+
+    days = [(dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=k), Decimal("1343643.31")) for k in range(40)]
+    days.append((days[-1][0] + dt.timedelta(days=1), Decimal("9000000.00")))
+    sales = spark.createDataFrame(days, "timestamp timestamp, total_amount decimal(23,2)")
+    assert sales_anomaly_days(sales).count() == 0

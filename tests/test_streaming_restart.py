@@ -62,21 +62,25 @@ def test_watermark_drops_rows_after_their_window_closed(spark, scratch):
     t0 = dt.datetime(2024, 3, 1, 12, 0)
     batches = [
         [row("T1", "3/1/2024 10:15", t0), row("T2", "3/1/2024 10:45", t0)],
-        # pushes the watermark (1 day) to 3/2 09:00
         [row("T3", "3/3/2024 9:00", t0 + dt.timedelta(days=2))],
-        # 3/1 10:xx closed long ago: dropped; 3/2 20:00 is within the bound: kept
-        [row("T4", "3/1/2024 10:30", t0 + dt.timedelta(days=3)), row("T5", "3/2/2024 20:00", t0 + dt.timedelta(days=3))],
+        # received over a day after their window's end: T4 is dropped; T5 is in time; T7 isn't sold yet: dropped
+        [row("T4", "3/1/2024 10:30", t0 + dt.timedelta(days=3)), row("T5", "3/2/2024 20:00", t0 + dt.timedelta(days=2))],
+        [row("T7", "3/1/2034 10:30", t0 + dt.timedelta(days=3))],
         # moves the watermark past every earlier window so they are emitted
-        [row("T6", "3/9/2024 9:00", t0 + dt.timedelta(days=9))],
+        [row("T6", "3/9/2024 9:00", t0 + dt.timedelta(days=8))],
     ]
     table, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "hourly_ckpt")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, TXNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/part={i}")
         jobs.run_to_end(jobs.start_hourly_revenue(jobs.sale_stream(spark, landing, 1), table, ckpt, lateness="1 day"))
-    got = {
-        (str(r.window_start), r.category): (r.sales_rows, str(r.revenue))
-        for r in spark.read.parquet(table).collect()
-    }
+    whole, whole_ckpt = os.path.join(scratch, "whole"), os.path.join(scratch, "whole_ckpt")
+    jobs.run_to_end(jobs.start_hourly_revenue(jobs.sale_stream(spark, landing, 100), whole, whole_ckpt, lateness="1 day"))
+    by_file, at_once = (
+        {(str(r.window_start), r.category): (r.sales_rows, str(r.revenue)) for r in spark.read.parquet(path).collect()}
+        for path in (table, whole)
+    )
+    assert by_file == at_once
+    got = by_file
     assert got == {
         ("2024-03-01 10:00:00", "Books"): (2, "20.00"),
         ("2024-03-02 20:00:00", "Books"): (1, "10.00"),

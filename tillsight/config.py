@@ -36,6 +36,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tillsight", *parts])
 
 
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A path that later applications with the same ``spark.checkpoint.dir`` find again."""
+    # Spark gives each application a folder of its own below the one that is set
+    return "/".join([shared_dir(spark).rpartition("/")[0], "tillsight-tables", *parts])
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of a job."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # A field starts at the line start or after a comma. It is either a quoted
 # field (doubled quotes inside; a quote left open runs to the line end) or a
 # run of characters up to the next comma.
-_CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*(?:"|$)|[^,]*)'
+# Possessive repeats keep the matcher from recursing, however long a field is.
+_CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*)'
 
 
 def match_key(text) -> Column:

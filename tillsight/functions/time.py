@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Month, day and hour take one or two digits, the year four, the minutes two;
 # one space between date and time and nothing before or after.
-SALE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+SALE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 _SECONDS_PER_DAY = 86400
 

@@ -1,6 +1,6 @@
 """Approximate and sampled reports.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches that stay exact for small sets, and quantiles
 the Greenwald-Khanna summary behind ``percentile_approx``: both are
 fixed-size aggregation buffers merged across tasks, so they stay cheap however
 many rows a group has. The sampled revenue estimate reads a Bernoulli sample
@@ -16,20 +16,21 @@ from tillsight.functions import utc_date
 from tillsight.operators.cleaning import WITH_CLEAN_SALES
 
 
-def approx_distinct_customers_by_region(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """region, est_customers: HyperLogLog++ estimate of distinct customers per region.
+def approx_distinct_customers_by_region(sales: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """region, est_customers: estimated distinct customers per region.
 
-    At ``rsd`` 0.01 the sketch counts small sets almost exactly (linear
-    counting) and large ones within a few percent.
+    With 2^14 buckets a sketch lists small sets item by item and estimates
+    large ones within about one percent.
     """
-    return sales.groupBy("region").agg(F.approx_count_distinct("customer_id", rsd).alias("est_customers"))
+    sketch = F.hll_sketch_agg("customer_id", lg_buckets)
+    return sales.groupBy("region").agg(F.hll_sketch_estimate(sketch).alias("est_customers"))
 
 
-def approx_daily_distinct_customers(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_distinct_customers(sales: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """date, est_customers: estimated distinct customers per UTC sale day (dated rows only)."""
     dated = sales.filter(F.col("timestamp").isNotNull())
     return dated.groupBy(utc_date("timestamp").alias("date")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("est_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_buckets)).alias("est_customers")
     )
 
 
@@ -53,25 +54,35 @@ def approx_top_products(sales: DataFrame, n: int = 20) -> DataFrame:
     return units.orderBy(F.desc("est_units"), F.asc("product_id")).limit(n)
 
 
-def sampled_category_revenue(sales: DataFrame, fraction: float = 0.1, seed: int = 7, z: float = 1.96) -> DataFrame:
+def sampled_category_revenue(
+    sales: DataFrame, fraction: float = 0.1, seed: int = 7, z: float = 1.96, least_rows: int = 500
+) -> DataFrame:
     """category, sample_rows, est_revenue, std_error, ci_low, ci_high.
 
-    Each row enters the sample independently with probability ``fraction``.
+    Each row enters the sample independently with its category's probability:
+    ``fraction``, or more where a category is so small that fewer than
+    ``least_rows`` rows would be expected. So every category gets an estimate,
+    and the smallest ones are counted whole.
     est_revenue is the Horvitz-Thompson total (sample sum / fraction); its
     variance under Bernoulli sampling is estimated by
     (1 - fraction) / fraction^2 * sum of squared sampled amounts, and the
     interval is est_revenue +/- ``z`` standard errors. With fraction 1 the
     estimate is the exact revenue and the interval has width 0.
     """
-    sample = sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sizes = sales.groupBy(F.col("category").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    chance = F.least(F.lit(1.0), F.greatest(F.lit(fraction), F.lit(float(least_rows)) / F.col("n")))
+    chances = sizes.select("name", chance.alias("chance"))
+    drawn = sales.select("category", "total_amount", F.rand(seed).alias("draw"))
+    sample = drawn.join(chances, F.col("category").eqNullSafe(F.col("name"))).where("draw < chance")
     amount = F.col("total_amount").cast("double")
     per_category = sample.groupBy("category").agg(
+        F.first("chance").alias("p"),
         F.count(F.lit(1)).alias("sample_rows"),
         F.sum(amount).alias("s"),
         F.sum(amount * amount).alias("ss"),
     )
-    est = F.col("s") / F.lit(fraction)
-    se = F.sqrt(F.col("ss") * F.lit((1.0 - fraction) / (fraction * fraction)))
+    est = F.col("s") / F.col("p")
+    se = F.sqrt(F.col("ss") * (1 - F.col("p")) / (F.col("p") * F.col("p")))
     return per_category.select(
         "category",
         "sample_rows",

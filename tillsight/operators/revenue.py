@@ -180,12 +180,16 @@ def region_category_rollup(sales: DataFrame) -> DataFrame:
     """level, region, category, revenue, sales_rows at three levels.
 
     Level 0 is each (region, category), level 1 each region with category
-    null, level 2 the grand total. One ROLLUP aggregate.
+    null, level 2 the grand total. The rollup copies rows once per level, so
+    sales are summed by region and category before it.
     """
-    rolled = sales.rollup("region", "category").agg(
+    cells = sales.groupBy("region", "category").agg(
+        money_sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("n")
+    )
+    rolled = cells.rollup("region", "category").agg(
         F.grouping_id().alias("gid"),
-        money_sum("total_amount").alias("revenue"),
-        F.count(F.lit(1)).alias("sales_rows"),
+        money_sum("amount").alias("revenue"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("sales_rows"),
     )
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2).cast("int")
     return rolled.select(level.alias("level"), "region", "category", "revenue", "sales_rows")
@@ -232,7 +236,7 @@ def sales_anomaly_days(sales: DataFrame, window_days: int = 28, threshold: float
 
     The baseline of day d is the mean and sample standard deviation of
     revenue over days d-28..d-1, days without sales counting as 0. Each day's
-    total contributes its revenue and square to the 28 dates that follow it,
+    total contributes its revenue to the 28 dates that follow it,
     and itself at offset 0; one aggregate per date then gives the moments,
     so days without sales need no rows and nothing is joined back. Only days
     with at least 28 days of history (d - 28 >= first day) qualify.
@@ -253,11 +257,15 @@ def sales_anomaly_days(sales: DataFrame, window_days: int = 28, threshold: float
         F.max(F.when(own, F.col("daily_revenue"))).alias("daily_revenue"),
         F.count_if(own).alias("has_sales"),
         F.sum(F.when(past, r).otherwise(0.0)).alias("s"),
-        F.sum(F.when(past, r * r).otherwise(0.0)).alias("ss"),
+        F.count_if(past).alias("k"),
+        F.coalesce(F.var_samp(F.when(past, r)), F.lit(0.0)).alias("v"),
     )
     n = float(window_days)
     mean = F.col("s") / F.lit(n)
-    var = F.greatest((F.col("ss") - F.col("s") * F.col("s") / F.lit(n)) / F.lit(n - 1.0), F.lit(0.0))
+    # squares around the mean of the k days with sales, and what the n - k days at zero add to them
+    mean_k = F.coalesce(F.try_divide("s", "k"), F.lit(0.0))
+    missing = F.col("k") * (F.lit(n) - F.col("k")) / F.lit(n) * mean_k * mean_k
+    var = (F.greatest(F.col("k") - 1, F.lit(0)) * F.col("v") + missing) / F.lit(n - 1.0)
     scored = per_date.filter((F.col("has_sales") > 0) & (F.date_sub("date", window_days) >= first_day)).select(
         "date", "daily_revenue", mean.alias("baseline_mean"), F.sqrt(var).alias("baseline_sd")
     )

@@ -2,19 +2,22 @@
 
 The ingest step cleans ``txns`` and writes the result as Parquet; report jobs
 then read that table by path and scan only the columns they need. The table
-is rewritten only when the set of input files changed since it was written,
-so a batch of reports in one application cleans the input once.
+is written anew only when an input file was added, removed or replaced, so
+reports clean the input once, those of later applications included.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.config import work_path
+from tillsight import __version__
+from tillsight.config import lasting_path
 from tillsight.operators.cleaning import clean_sales
 from tillsight.sources.store import read_sales, write_sales
 from tillsight.sources.tables import read_txns, table_path
@@ -25,14 +28,15 @@ from tillsight.sources.tables import read_txns, table_path
 _STORE_LOCK = threading.Lock()
 
 
-def _signature(spark: SparkSession, source: DataFrame) -> str:
-    files = "\n".join(sorted(source.inputFiles()))
-    return hashlib.sha256(files.encode()).hexdigest()
+def _signature(spark: SparkSession, path: str) -> str:
+    """A name for the present state of the files under ``path``: their paths, sizes and times, and the library version.
 
-
-def clean_sales_location(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha256(table_path(data_dir, "txns").encode()).hexdigest()[:16]
-    return work_path(spark, "clean_sales", key)
+    Only file properties are read, and their digests are combined by the executors.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    state = files.agg(F.count(F.lit(1)), F.sum(digest), F.sum("length")).first()
+    return hashlib.sha256(f"{__version__} {path} {tuple(state)}".encode()).hexdigest()[:32]
 
 
 def store_clean_sales(clean: DataFrame, path: str) -> DataFrame:
@@ -43,16 +47,17 @@ def store_clean_sales(clean: DataFrame, path: str) -> DataFrame:
 
 def stored_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales table of ``data_dir``, stored as Parquet and read back by path."""
-    txns = read_txns(spark, data_dir)
-    location = clean_sales_location(spark, data_dir)
-    table, marker = f"{location}/table", f"{location}/_source"
-    signature = _signature(spark, txns)
+    signature = _signature(spark, table_path(data_dir, "txns"))
+    marker = lasting_path(spark, "clean_sales", "written", signature)
     with _STORE_LOCK:
         try:
             current = spark.read.text(marker).first()
         except AnalysisException:
             current = None
-        if current is None or current[0] != signature:
-            write_sales(clean_sales(txns), table, mode="overwrite")
-            spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-        return spark.read.parquet(table)
+        if current is None:
+            # a new folder each time, so that no table is replaced while an earlier result still reads it
+            table = lasting_path(spark, "clean_sales", f"{signature}-{uuid.uuid4().hex[:8]}")
+            write_sales(clean_sales(read_txns(spark, data_dir)), table, mode="overwrite")
+            spark.createDataFrame([(table,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+            current = (table,)
+        return spark.read.parquet(current[0])

@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from tillsight.functions.text import csv_fields, csv_unquote
 from tillsight.schema import PRICE, SALE_COLUMNS, SALES_SCHEMA
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def typed_quantity(text: Column) -> Column:

@@ -9,8 +9,8 @@
   updates are written under the micro-batch id, so a replayed micro-batch
   rewrites the same folder; :func:`read_latest` gives the current totals.
 * :func:`start_hourly_revenue` aggregates hourly windows of sale time with a
-  watermark: a window is emitted once the lateness bound has passed and rows
-  arriving after their window closed are dropped.
+  watermark: a window is emitted once it can't change any more, and rows
+  received later than the lateness bound after their window's end are dropped.
 """
 
 from __future__ import annotations
@@ -95,10 +95,15 @@ def start_payment_mode_usage(stream: DataFrame, result: str, checkpoint: str, on
     return _trigger(writer, once).start()
 
 
-def hourly_revenue_stream(stream: DataFrame, lateness: str = "1 day") -> DataFrame:
+def hourly_revenue_stream(stream: DataFrame, lateness: str = "1 day", disorder: str = "2 days") -> DataFrame:
     """Revenue and rows per (hour of sale time, category), final once ``lateness`` passed.
 
-    Only complete rows with a readable sale time take part.
+    A row counts if it was received at most ``lateness`` after its window's end.
+    That depends on the row alone, so the size of micro-batches doesn't matter.
+    Rows may reach the stream up to ``disorder`` out of the order in which they
+    were received; the watermark waits that much longer. Only complete rows with
+    a readable sale time take part, and none dated over an hour after it was
+    received, which would close windows too early.
     """
     rows = (
         stream.na.drop()
@@ -106,11 +111,16 @@ def hourly_revenue_stream(stream: DataFrame, lateness: str = "1 day") -> DataFra
             parse_sale_time("timestamp").alias("sale_time"),
             "category",
             line_total("quantity", "price").alias("amount"),
+            "received_at",
         )
         .filter(F.col("sale_time").isNotNull())
     )
+    window_end = F.timestamp_seconds((F.floor(F.unix_seconds("sale_time") / 3600) + 1) * 3600)
+    in_time = F.col("received_at") <= window_end + F.expr(f"INTERVAL {lateness}")
+    rows = rows.filter(in_time & (F.col("sale_time") <= F.col("received_at") + F.expr("INTERVAL 1 hour")))
     return (
-        rows.withWatermark("sale_time", lateness)
+        rows.drop("received_at")
+        .withWatermark("sale_time", f"{lateness} {disorder}")
         .groupBy(F.window("sale_time", "1 hour"), "category")
         .agg(money_sum("amount").alias("revenue"), F.count(F.lit(1)).alias("sales_rows"))
         .select(
