@@ -18,7 +18,7 @@ into its score.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -160,9 +160,9 @@ def _kernel(words: Words, landmarks: Words) -> np.ndarray:
         at = np.minimum(np.searchsorted(used, triple), len(used) - 1)
         hit = used[at] == triple
         order = word[hit]
-        for block in range(0, len(order), 100_000):
-            rows = order[block : block + 100_000]
-            np.add.at(out, rows, factor * basis[:, at[hit][block : block + 100_000]].T)
+        for block in range(0, len(order), 10_000):
+            rows = order[block : block + 10_000]
+            np.add.at(out, rows, factor * basis[:, at[hit][block : block + 10_000]].T)
     return out / words.norms()[:, None].astype(np.float32)
 
 
@@ -181,7 +181,11 @@ def _newton(x: np.ndarray, y: np.ndarray, step, penalty: float, rounds: int = 30
     ridge = penalty * np.eye(x.shape[1])
     for _ in range(rounds):
         slope, curve = step(x @ w, y)
-        change = np.linalg.solve((x * curve[:, None]).T @ x + ridge, x.T @ slope + penalty * w)
+        curvature = ridge.copy()
+        for block in range(0, len(x), 4096):
+            rows = x[block : block + 4096]
+            curvature += (rows * curve[block : block + 4096, None]).T @ rows
+        change = np.linalg.solve(curvature, x.T @ slope + penalty * w)
         w -= change
         if np.abs(change).max() < 1e-6:
             break
@@ -205,25 +209,30 @@ def _logistic(weights: np.ndarray):
 
 
 def telling_words(sentences: list[tuple[str, int]], least_contexts: int = 3) -> tuple[dict, dict]:
-    """Words that set toxic sentences apart, and those of clean sentences, with their contexts, most first.
+    """Words that set toxic sentences apart with their contexts there, and those of clean sentences; most first.
 
     A word counts once for each word before it, so that copies of a text don't
     make its words telling.
     """
+    words = re.compile(r"\w+").findall
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    for sentence, toxic in sentences:
+        counts[toxic].update(words(sentence.lower()))
+    clean, toxic_counts = counts
+    share = toxic_counts.total() / max(1, clean.total())
+    candidates = {w for w, n in toxic_counts.items() if len(w) > 2 and n >= max(least_contexts, 4 * share * clean[w])}
     contexts: tuple[dict, dict] = (defaultdict(set), defaultdict(set))
     for sentence, toxic in sentences:
         before = ""
-        for word in re.findall(r"\w+", sentence.lower()):
-            contexts[toxic][word].add(before)
+        for word in words(sentence.lower()):
+            if word in candidates:
+                contexts[toxic][word].add(hash(before))
             before = word
-    totals = [max(1, sum(map(len, c.values()))) for c in contexts]
-    clean, toxic = contexts
     telling = {}
-    for word, seen in toxic.items():
-        expected = len(clean.get(word, ())) * totals[1] / totals[0]
-        if len(word) > 2 and len(seen) >= max(least_contexts, 8 * expected):
+    for word, seen in contexts[1].items():
+        if len(seen) >= max(least_contexts, 8 * share * len(contexts[0].get(word, ()))):
             telling[word] = len(seen)
-    plain = {word: len(seen) for word, seen in clean.items() if word not in telling}
+    plain = {word: n for word, n in clean.items() if word not in telling}
     return tuple(dict(sorted(x.items(), key=lambda item: (-item[1], item[0]))) for x in (telling, plain))
 
 
@@ -237,12 +246,13 @@ def train(texts: list[tuple[str, int]], seed: int = 7) -> ToxicityModel:
     parts = (re.split(r"[.!?\n]+\s*", text) if first else [] for (text, _), first in zip(texts, half))
     sentences = [(part, toxic) for found, (_, toxic) in zip(parts, texts) for part in found if part]
     insults, plain = telling_words(sentences)
+    del sentences
     if not insults or not plain:
         return ToxicityModel(np.zeros(LETTERS**3), -1.0, constant)
     random = np.random.default_rng(seed)
     contexts = insults | plain
     insults, plain = list(insults)[:2000], list(plain)
-    sampled = [plain[i] for i in random.permutation(len(plain))[:20_000]]
+    sampled = [plain[i] for i in random.permutation(len(plain))[:10_000]]
     others = list(dict.fromkeys(plain[:5000] + sampled))
     chosen = insults[: LANDMARKS * 2 // 3]
     chosen += [others[i] for i in random.permutation(len(others))[: LANDMARKS - len(chosen)]]
@@ -253,7 +263,7 @@ def train(texts: list[tuple[str, int]], seed: int = 7) -> ToxicityModel:
     values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(float))
     strong = values > 1e-3 * values.max()
     project = vectors[:, strong] / np.sqrt(values[strong])
-    x = np.column_stack([_kernel(examples, landmarks) @ project, np.ones(len(y))])
+    x = np.column_stack([_kernel(examples, landmarks) @ project, np.ones(len(y))]).astype(np.float32)
     balance = np.sqrt([contexts[word] for word in insults + others])[examples.text]
     balance[y > 0] *= balance[y < 0].sum() / balance[y > 0].sum()
     solution = _newton(x, y, _squared_hinge(balance), penalty=PENALTY)
