@@ -28,8 +28,8 @@ SAMPLE = 8192
 #: Share of true neighbours in the sample that the probed lists must hold.
 SAMPLE_RECALL = 0.97
 MOST_LISTS = 1024
-CELL_VECTORS, CELL_QUERIES = 4096, 4096
-COLUMN_BLOCK = 16
+CELL_VECTORS, CELL_QUERIES = 16384, 4096
+COLUMN_BLOCK = 32
 #: How many standard errors an estimate must lie beyond the worst neighbour.
 CONFIDENCE = 2.1
 
@@ -88,18 +88,27 @@ def nearest_in_cell(vectors: np.ndarray, queries: np.ndarray, k: int):
     turned_queries = (np.column_stack([queries, np.zeros(len(queries))]) @ rotation).astype(np.float32)
     columns, first = turned.shape[1], min(len(vectors), 4 * k)
     blocks = [np.ascontiguousarray(turned[:, a : a + COLUMN_BLOCK]) for a in range(0, columns, COLUMN_BLOCK)]
-    for query, turned_query in zip(queries, turned_queries):
-        seeds = ((turned[:first] - turned_query) ** 2).sum(1)
-        worst = np.partition(seeds, k - 1)[k - 1] if first > k else np.inf
-        alive, distance, seen = np.arange(first, len(vectors)), 0.0, 0
+    lengths = (blocks[0] ** 2).sum(1)
+    for number, (query, turned_query) in enumerate(zip(queries, turned_queries)):
+        if number % 128 == 0:  # the first block's distances of some queries at a time, by one matrix product
+            some = turned_queries[number : number + 128, :COLUMN_BLOCK]
+            opening = lengths + (some**2).sum(1)[:, None] - 2 * some @ blocks[0].T
+        distance = np.maximum(opening[number % 128], 0)
+        # the most promising after the first block are measured in full and set the mark for all others
+        seeds = np.argpartition(distance, first - 1)[:first]
+        whole = ((turned[seeds] - turned_query) ** 2).sum(1)
+        worst = np.partition(whole, k - 1)[k - 1] if first > k else np.inf
+        distance[seeds] = np.inf
+        alive, seen = np.arange(len(vectors)), 0
         for block in blocks:
-            distance = distance + ((block[alive] - turned_query[seen : seen + block.shape[1]]) ** 2).sum(1)
+            if seen:
+                distance = distance + ((block[alive] - turned_query[seen : seen + block.shape[1]]) ** 2).sum(1)
             seen += block.shape[1]
             # the estimate of a whole distance from ``seen`` columns errs by about one part in the root of ``seen``
             slack = 1.0 if seen == columns else 1 + CONFIDENCE / np.sqrt(seen)
-            near = distance * (columns / seen) <= worst * slack**2 * (1 + 1e-5)
+            near = distance * (columns / seen) <= min(worst, 1e30) * slack**2 * (1 + 1e-5)
             alive, distance = alive[near], distance[near]
-        found = np.concatenate([np.flatnonzero(seeds <= worst * (1 + 1e-5)), alive])
+        found = np.concatenate([seeds[whole <= worst * (1 + 1e-5)], alive])
         scores = (vectors[found] * query).sum(1)
         yield found, scores
 
