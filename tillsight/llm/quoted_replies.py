@@ -123,15 +123,15 @@ def reply_conversations(
     linked = stored(link_quotes(messages, id_column, order_column, body_column, scope_column))
     # each round doubles the length of the chains followed; answers are always older, so chains end
     chains = linked.select("scope", "id", F.col("answers").alias("start"), F.col("levels").cast("int").alias("depth"))
-    chains = stored(chains.where("start is not null"))
-    while True:
+    open_chains = chains = stored(chains.where("start is not null"))
+    ended = open_chains.limit(0)
+    while not open_chains.isEmpty():
         further = chains.select(
             F.col("scope").alias("_scope"), F.col("id").alias("_id"), F.col("start").alias("_start"), F.col("depth").alias("_depth")
         )
         same = F.col("scope").eqNullSafe(F.col("_scope")) & (F.col("start") == F.col("_id"))
-        longer = chains.join(further, same, "left")
         longer = stored(
-            longer.select(
+            open_chains.join(further, same, "left").select(
                 "scope",
                 "id",
                 F.coalesce("_start", "start").alias("start"),
@@ -139,9 +139,11 @@ def reply_conversations(
                 F.col("_start").isNotNull().alias("moved"),
             )
         )
-        chains = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            break
+        # chains that have reached their first message take no part in further rounds
+        ended = ended.union(longer.where("not moved").drop("moved"))
+        open_chains = longer.where("moved").drop("moved")
+        chains = ended.union(open_chains)
+    chains = ended
     chains = chains.select(F.col("scope").alias("_scope"), F.col("id").alias("_id"), "start", "depth")
     both = F.col("scope").eqNullSafe(F.col("_scope")) & F.col("id").eqNullSafe(F.col("_id"))
     return linked.join(chains, both, "left").select(
