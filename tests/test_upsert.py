@@ -2,27 +2,56 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import normalise
+from tillsight.functions import utc_date
 from tillsight.operators.dedup import latest_sale_versions
 from tillsight.plans import upsert
 
 
 def test_day_by_day_equals_all_at_once_and_is_idempotent(spark, sf_small, scratch):
     txns = spark.read.parquet(f"{sf_small}/txns.parquet")
-    days = upsert.pending_days(spark, f"{scratch}/a", txns)
     target = f"{scratch}/a"
-    # day by day for the first stretch, then the rest in one commit
-    for d in days[:5]:
-        upsert.merge_days(spark, target, txns, [d])
+    days = upsert.pending_days(spark, target, txns)[:12]
+    txns = txns.where(utc_date("received_at") <= days[-1])
+    for day in days[:3]:
+        upsert.merge_day(spark, target, txns, day)
     before = normalise(upsert.read_upsert_table(spark, target).collect())
-    upsert.merge_days(spark, target, txns, days[:5])
+    upsert.merge_day(spark, target, txns, days[1])
     assert normalise(upsert.read_upsert_table(spark, target).collect()) == before
-    assert upsert.merged_days(spark, target) == days[:5]
-    upsert.merge_pending_days(spark, target, txns)
+    assert upsert.merged_days(spark, target) == days[:3]
+    assert upsert.merge_pending_days(spark, target, txns) == 9
+    assert upsert.merged_days(spark, target) == days
+    expected = normalise(latest_sale_versions(txns).collect())
+    assert normalise(upsert.read_upsert_table(spark, target).collect()) == expected
+    upsert.compact(spark, target)
+    assert normalise(upsert.read_upsert_table(spark, target).collect()) == expected
+    upsert.merge_day(spark, target, txns, days[4])
+    assert normalise(upsert.read_upsert_table(spark, target).collect()) == expected
     assert upsert.merged_days(spark, target) == days
-    got = upsert.read_upsert_table(spark, target)
-    assert got.count() == txns.select("transaction_id").distinct().count()
-    assert normalise(got.collect()) == normalise(latest_sale_versions(txns).collect())
+
+
+def test_stop_keeps_the_days_before_it(spark, sf_small, scratch, monkeypatch):
+    txns = spark.read.parquet(f"{sf_small}/txns.parquet")
+    target = f"{scratch}/d"
+    days = upsert.pending_days(spark, target, txns)[:6]
+    txns = txns.where(utc_date("received_at") <= days[-1])
+    select_day = upsert.arrivals_of
+
+    def broken_on_fifth(arrivals, day):
+        rows = select_day(arrivals, day)
+        return rows.withColumn("region", F.raise_error(F.lit("stopped"))) if day == days[4] else rows
+
+    monkeypatch.setattr(upsert, "arrivals_of", broken_on_fifth)
+    with pytest.raises(Exception, match="stopped"):
+        upsert.merge_pending_days(spark, target, txns)
+    monkeypatch.undo()
+    assert upsert.merged_days(spark, target) == days[:4]
+    assert upsert.pending_days(spark, target, txns) == days[4:]
+    upsert.merge_pending_days(spark, target, txns)
+    assert normalise(upsert.read_upsert_table(spark, target).collect()) == normalise(latest_sale_versions(txns).collect())
 
 
 def test_later_arrival_replaces_earlier(spark, scratch):
@@ -41,20 +70,23 @@ def test_later_arrival_replaces_earlier(spark, scratch):
         ("T1", "C1", "P1", "Books", 3, Decimal("5.00"), "1/1/2024 9:00", "A", "Cash", "s1/b.csv", t(2, 3)),
         ("T2", "C2", "P2", "Games", 1, Decimal("9.00"), "1/1/2024 9:30", "B", "UPI", "s1/a.csv", t(1, 4)),
         ("T2", "C2", "P2", "Games", 1, Decimal("9.00"), "1/1/2024 9:30", "B", "UPI", "s1/c.csv", t(1, 4)),
+        ("T3", "C3", "P3", "Games", 2, Decimal("4.00"), "1/1/2024 9:30", "B", "UPI", "s1/c.csv", None),
     ]
     df = spark.createDataFrame(rows, schema)
     target = f"{scratch}/b"
-    assert upsert.merge_pending_days(spark, target, df, days_per_commit=1) == 2
+    assert upsert.merge_pending_days(spark, target, df) == 3
     got = {r.transaction_id: r for r in upsert.read_upsert_table(spark, target).collect()}
-    assert got["T1"].quantity == 3 and got["T2"].export_file == "s1/c.csv"
+    assert got["T1"].quantity == 3 and got["T2"].export_file == "s1/c.csv" and got["T3"].quantity == 2
     assert upsert.merge_pending_days(spark, target, df) == 0
 
 
 def test_version_written_without_ledger_entry_is_ignored(spark, sf_small, scratch):
     txns = spark.read.parquet(f"{sf_small}/txns.parquet")
     target = f"{scratch}/c"
-    days = upsert.pending_days(spark, target, txns)
-    upsert.merge_days(spark, target, txns, days[:3])
+    days = upsert.pending_days(spark, target, txns)[:5]
+    txns = txns.where(utc_date("received_at") <= days[-1])
+    for day in days[:3]:
+        upsert.merge_day(spark, target, txns, day)
     current = normalise(upsert.read_upsert_table(spark, target).collect())
     # a merge that stopped after writing its version but before committing it
     txns.limit(5).write.parquet(f"{target}/versions/v-stopped")

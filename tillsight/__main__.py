@@ -3,6 +3,7 @@
     python -m tillsight list
     python -m tillsight run revenue_by_category --data /data/sales --out /data/reports/revenue
     python -m tillsight run top_customers --data /data/sales --show 5
+    python -m tillsight ingest --csv /data/landing/sales.csv --out /data/sales/clean
     python -m tillsight stream daily_revenue --landing /data/landing --out /data/live/daily \
         --checkpoint /data/checkpoints/daily
 
@@ -47,6 +48,9 @@ def main(argv=None) -> None:
     run.add_argument("--data", required=True)
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
+    ingest_files = sub.add_parser("ingest", help="clean CSV files into a Parquet table and print the row counts")
+    ingest_files.add_argument("--csv", required=True)
+    ingest_files.add_argument("--out", required=True)
     stream = sub.add_parser("stream")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("--landing", required=True)
@@ -59,7 +63,12 @@ def main(argv=None) -> None:
         for name in sorted(available):
             print(name)
         return
-    spark = SparkSession.builder.appName(f"tillsight-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tillsight-{getattr(args, 'job', args.command)}").getOrCreate()
+    if args.command == "ingest":
+        _, audit = ingest.ingest_sales_csv(spark, args.csv, args.out)
+        for name, count in ingest.audit_counts(audit).items():
+            print(name, count)
+        return
     if args.command == "stream":
         source = streaming.sale_stream(spark, args.landing)
         query = STREAMS[args.job](source, args.out, args.checkpoint, once=not args.continuous)

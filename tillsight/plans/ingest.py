@@ -127,9 +127,7 @@ def ingest_new_export_files(spark: SparkSession, lines: DataFrame, table_path: s
         *SALE_COLUMNS, "total_amount", F.col("file_name").alias("source_file")
     )
     cleaned.write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
-    files.select("file_name").coalesce(1).write.mode("overwrite").parquet(
-        f"{ledger_path}/batch={batch}"
-    )
+    files.select("file_name").write.mode("overwrite").parquet(f"{ledger_path}/batch={batch}")
     return int(summary["n"])
 
 

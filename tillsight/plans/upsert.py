@@ -1,23 +1,25 @@
 """A sales table keyed by transaction_id, kept current by upserting arrival days.
 
-Arrivals come in batches, one per UTC calendar day of ``received_at``, and are
-merged in day order. Within a day the row with the latest ``received_at``
-(then the greatest ``export_file``) applies; it inserts a new id or replaces
-the stored row when it was not received earlier. Because a later day's rows
-were always received later, applying days one after another gives, per id,
-the row with the greatest ``(received_at, export_file)`` over the target and
-all merged days. A run therefore merges a contiguous stretch of pending days
-with one aggregate per id (copies collapse in each task before the shuffle),
-writes the result as a new version of the table and then commits it by
-appending one ledger entry per merged day. A stop before the ledger entry
-leaves the previous version current; the next run resumes at the first day
-the ledger does not list. Merging a day again changes nothing, since the
-aggregate is idempotent.
+Arrivals come in batches, one per UTC calendar day of ``received_at``. Merging a
+day reads and writes only that day: its latest row per id goes to a folder of
+its own, and a ledger entry then commits the folder. Readers take, per id, the
+row with the greatest ``(received_at, export_file)`` over the committed folders,
+which is what applying the days one after another gives, since a later day's
+rows were always received later.
+
+A stop before a ledger entry leaves the table as it was, and the next run
+resumes at the first day the ledger does not list. Merging a day again replaces
+its folder by an equal one. Once many folders have gathered they are combined
+into one, to which the ledger then points for all their days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections import deque
+from concurrent.futures import ThreadPoolExecutor
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,88 +31,107 @@ from tillsight.operators.dedup import latest_sale_versions
 from tillsight.schema import TXNS_COLUMNS
 from tillsight.sources.tables import read_txns
 
+#: Days whose rows are written at the same time; a day is small next to a cluster.
+DAYS_AT_ONCE = 8
+#: Folders that readers combine before they are worth compacting.
+COMPACT_FROM = 100
 
-def _ledger(spark: SparkSession, target: str):
-    """Ledger entries: one small row per merged arrival day (bounded by the calendar)."""
+
+def _folders(spark: SparkSession, target: str) -> dict:
+    """The committed folder of each merged arrival day (bounded by the calendar)."""
     try:
-        return spark.read.parquet(f"{target}/_ledger").select("day", "version", "committed_at").collect()
+        entries = spark.read.schema("day date, folder string, committed_at timestamp").parquet(f"{target}/_ledger")
+        newest = entries.groupBy("day").agg(F.max_by("folder", F.struct("committed_at", "folder")).alias("folder"))
+        return {row["day"]: row["folder"] for row in newest.collect()}
     except AnalysisException:
-        return []
+        return {}
 
 
-def merged_days(spark: SparkSession, target: str) -> list:
-    """Arrival days already merged, in order."""
-    return sorted({r["day"] for r in _ledger(spark, target)})
+def _commit(spark: SparkSession, target: str, folders: dict) -> None:
+    entries = spark.createDataFrame(list(folders.items()), "day date, folder string")
+    entries.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{target}/_ledger")
+
 
+def _write_folder(target: str, rows: DataFrame) -> str:
+    folder = f"v-{uuid.uuid4().hex[:16]}"
+    latest_sale_versions(rows.select(*TXNS_COLUMNS)).write.parquet(f"{target}/versions/{folder}")
+    return folder
 
-def current_version(spark: SparkSession, target: str) -> str | None:
-    entries = _ledger(spark, target)
-    if not entries:
-        return None
-    return max(entries, key=lambda r: (r["committed_at"], r["day"]))["version"]
+
+def _order(day: dt.date | None) -> dt.date:
+    """Rows without an arrival time count as the oldest."""
+    return day or dt.date.min
+
+
+def merged_days(spark: SparkSession, target: str) -> list:
+    """Arrival days already merged, in order."""
+    return sorted(_folders(spark, target), key=_order)
 
 
 def read_upsert_table(spark: SparkSession, target: str) -> DataFrame:
     """The current contents of the keyed table (created by its first merge)."""
-    version = current_version(spark, target)
-    if version is None:
+    folders = sorted(set(_folders(spark, target).values()))
+    if not folders:
         raise FileNotFoundError(f"no merged day under {target}")
-    return spark.read.parquet(f"{target}/versions/{version}")
-
+    paths = [f"{target}/versions/{folder}" for folder in folders]
+    rows = spark.read.schema(spark.read.parquet(paths[0]).schema).parquet(*paths)
+    return rows if len(paths) == 1 else latest_sale_versions(rows)
 
-def arrival_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("arrival_day", utc_date("received_at"))
 
+def arrivals_of(arrivals: DataFrame, day: dt.date | None) -> DataFrame:
+    """The rows received on a UTC day, by a range that prunes the scan."""
+    received = F.col("received_at")
+    if day is None:
+        return arrivals.where(received.isNull())
+    start = (day - dt.date(1970, 1, 1)).days * 86400
+    return arrivals.where((received >= F.timestamp_seconds(F.lit(start))) & (received < F.timestamp_seconds(F.lit(start + 86400))))
 
-def merge_days(spark: SparkSession, target: str, arrivals: DataFrame, days) -> str:
-    """Upsert the arrivals of ``days`` (in day order) into the table at ``target``.
 
-    Creates the table when absent. Returns the new version name.
-    """
-    days = sorted(set(days))
-    if not days:
-        raise ValueError("no day to merge")
-    batch = arrival_day(arrivals).filter(F.col("arrival_day").isin(days)).select(*TXNS_COLUMNS)
-    version = current_version(spark, target)
-    combined = batch
-    if version is not None:
-        combined = spark.read.parquet(f"{target}/versions/{version}").select(*TXNS_COLUMNS).unionByName(batch)
-    new_version = f"v-{uuid.uuid4().hex[:16]}"
-    latest_sale_versions(combined).write.mode("overwrite").parquet(f"{target}/versions/{new_version}")
-    stamp = F.current_timestamp()
-    commit = spark.createDataFrame([(d,) for d in days], "day date").select(
-        "day", F.lit(new_version).alias("version"), stamp.alias("committed_at")
-    )
-    commit.coalesce(1).write.mode("append").parquet(f"{target}/_ledger")
-    return new_version
+def merge_day(spark: SparkSession, target: str, arrivals: DataFrame, day: dt.date | None) -> None:
+    """Upsert the arrivals of one day into the table at ``target``, which is created when absent."""
+    _commit(spark, target, {day: _write_folder(target, arrivals_of(arrivals, day))})
 
 
 def pending_days(spark: SparkSession, target: str, arrivals: DataFrame) -> list:
-    """Arrival days present in ``arrivals`` that the ledger does not list yet."""
+    """Arrival days present in ``arrivals`` that the ledger does not list yet, in order."""
     done = set(merged_days(spark, target))
     # one row per calendar day, computed by a distributed distinct
-    days = arrival_day(arrivals).select("arrival_day").distinct().collect()
-    return sorted(r[0] for r in days if r[0] not in done)
+    days = arrivals.select(utc_date("received_at").alias("day")).distinct().collect()
+    return sorted((row["day"] for row in days if row["day"] not in done), key=_order)
+
 
+def compact(spark: SparkSession, target: str) -> None:
+    """Combine all committed folders into one; the table's contents stay the same."""
+    folder = _write_folder(target, read_upsert_table(spark, target))
+    _commit(spark, target, dict.fromkeys(merged_days(spark, target), folder))
 
-def merge_pending_days(spark: SparkSession, target: str, arrivals: DataFrame, days_per_commit: int | None = None) -> int:
-    """Merge every pending arrival day, oldest first, committing after each
-    ``days_per_commit`` days (all at once by default). Returns the days merged."""
+
+def merge_pending_days(spark: SparkSession, target: str, arrivals: DataFrame) -> int:
+    """Merge every pending arrival day and return their number.
+
+    Each day is a merge of its own. Some days are written at the same time, but
+    they are committed in order, each as soon as it and all days before it are
+    written, so a stop loses only the days being written.
+    """
     todo = pending_days(spark, target, arrivals)
-    step = days_per_commit or max(len(todo), 1)
-    for i in range(0, len(todo), step):
-        merge_days(spark, target, arrivals, todo[i : i + step])
+    pool = ThreadPoolExecutor(DAYS_AT_ONCE)
+    try:
+        writes = deque((day, pool.submit(_write_folder, target, arrivals_of(arrivals, day))) for day in todo)
+        while writes:
+            writes[0][1].result()
+            written = list(takewhile(lambda write: write[1].done() and not write[1].exception(), writes))
+            _commit(spark, target, {day: write.result() for day, write in written})
+            for _ in written:
+                writes.popleft()
+    finally:
+        pool.shutdown(cancel_futures=True)
+    if len(set(_folders(spark, target).values())) >= COMPACT_FROM:
+        compact(spark, target)
     return len(todo)
 
 
 def sales_upsert_merge_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Create the keyed table from the first arrival day, merge that day again
-    (no change), then merge every remaining day; return the table."""
+    """Merge every arrival day that the keyed table at ``target`` lacks and return the table."""
     target = target or fresh_work_path(spark, "sales_upsert")
-    txns = read_txns(spark, data_dir)
-    first = pending_days(spark, target, txns)[:1]
-    if first:
-        merge_days(spark, target, txns, first)
-        merge_days(spark, target, txns, first)
-    merge_pending_days(spark, target, txns)
+    merge_pending_days(spark, target, read_txns(spark, data_dir))
     return read_upsert_table(spark, target)
