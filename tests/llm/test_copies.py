@@ -112,6 +112,19 @@ def test_lines_repeated_across_a_host_are_removed_and_copies_are_not(spark):
     assert all(kept[i] == text(i) for i in range(40)) and kept[100] == text(999) and footer in kept[201]
 
 
+def test_a_menu_of_many_lines_is_removed_from_pages_with_one_line_of_their_own(spark):
+    menu = text(7, 50)
+    own = {i: sentence(random.Random(i), 900) for i in range(300)}
+    copies = [(1000 + i, text(999), "a") for i in range(40)]
+    docs = spark.createDataFrame([(i, f"{menu}\n{line}", "a") for i, line in own.items()] + copies, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_frequency.apply_line_frequency_rules(docs).collect()}
+    assert kept == own | {i: value for i, value, _ in copies}
+    verdicts = line_frequency.text_measures(docs)
+    # 300 pages and one text with copies are 301 documents
+    assert line_frequency.frequent_lines(verdicts, "source", 5, 299.5 / 301).count() == 50
+    assert line_frequency.frequent_lines(verdicts, "source", 5, 300.5 / 301).count() == 0
+
+
 def test_line_rules_on_odd_documents(odd_documents, no_documents):
     rows = line_frequency.line_frequency_verdicts(odd_documents).collect()
     assert len(rows) == odd_documents.count()

@@ -5,9 +5,9 @@ normalised and hashed, the distinct documents that hold each line are counted
 per host, lines above a share of the host's documents are taken out, and a
 document with too little left is rejected.
 
-Copies of one document must not make its own lines look like boilerplate. A
-document is therefore known, for each of its lines, by the smallest hash among
-its *other* lines: copies and near copies agree on that and count once.
+Copies of one document must not make its own lines look like boilerplate, so
+documents of a host with the same text count once. Any difference makes another
+document: pages that share a long menu often differ in a single line.
 """
 
 from __future__ import annotations
@@ -51,30 +51,29 @@ def repeated_words(words: list, window: int = REPEAT_WINDOW) -> int:
     return int(np.minimum(gaps, window).sum()) + window
 
 
-def line_hashes(text: str) -> tuple[list[int], list[int], list[int]]:
-    """For each distinct normalised line: its hash, its words over all occurrences, the smallest other hash."""
+def line_hashes(text: str) -> tuple[list[int], list[int]]:
+    """For each distinct normalised line: its hash and its words over all occurrences."""
     words: dict[int, int] = {}
     for line in text.split("\n"):
         parts = line.lower().split()
         if parts:
             digest = xxhash.xxh3_64_intdigest(" ".join(parts).encode()) >> 1
             words[digest] = words.get(digest, 0) + len(parts)
-    first, second = [*sorted(words)[:2], 0, 0][:2]
-    return list(words), list(words.values()), [second if digest == first else first for digest in words]
+    return list(words), list(words.values())
 
 
 def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and ``_lines``.
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``_lines`` and ``_text_hash``.
 
     Words are separated by ASCII white space. A null text counts as empty, for
-    which all are zero. ``_lines`` is for :func:`frequent_lines`.
+    which all are zero. The last two are for :func:`frequent_lines`.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    line_type = "array<struct<line:bigint,words:bigint,company:bigint>>"
+    line_type = "array<struct<line:bigint,words:bigint>>"
 
     @F.arrow_udf(f"struct<{','.join(f'{c}:bigint' for c in counts)},_lines:{line_type}>")
     def measure(texts: pa.Array) -> pa.Array:
-        rows, lines, lengths = [], ([], [], []), []
+        rows, lines, lengths = [], ([], []), []
         for text in text_values(texts):
             words = text.encode().split()
             with_words = [line for line in text.split("\n") if line.strip(ASCII_SPACES)]
@@ -91,20 +90,25 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
             for column, values in zip(lines, found):
                 column += values
             lengths.append(len(found[0]))
-        flat = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in lines], ["line", "words", "company"])
+        flat = pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in lines], ["line", "words"])
         columns = [pa.array(x, pa.int64()) for x in zip(*rows)] if rows else [pa.array([], pa.int64())] * len(counts)
         return pa.StructArray.from_arrays([*columns, list_column(flat, lengths, flat.type)], [*counts, "_lines"])
 
-    measured = docs.withColumn("_measures", measure(F.col(text_column)))
+    text_hash = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
+    measured = docs.withColumns({"_measures": measure(F.col(text_column)), "_text_hash": text_hash})
     return measured.withColumns({c: F.col(f"_measures.{c}") for c in (*counts, "_lines")}).drop("_measures")
 
 
 def frequent_lines(measured: DataFrame, host_column: str, least: int, share: float) -> DataFrame:
-    """``host`` and ``line`` of lines held by ``least`` or more documents and over ``share`` of the host's."""
-    rows = measured.select(F.col(host_column).alias("host"), "_lines")
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    held = rows.select("host", F.inline("_lines")).groupBy("host", "line", "company").agg(F.lit(1).alias("one"))
-    held = held.groupBy("host", "line").agg(F.count("one").alias("holders")).where(F.col("holders") >= least)
+    """``host`` and ``line`` of lines held by ``least`` or more documents and over ``share`` of the host's.
+
+    Documents of a host with the same text are one, as holders of a line and in the host's size.
+    """
+    rows = measured.select(F.col(host_column).alias("host"), "_text_hash", F.col("_lines.line").alias("lines"))
+    texts = rows.groupBy("host", "_text_hash").agg(F.first("lines").alias("lines"))
+    sizes = texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
+    held = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line")
+    held = held.agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= least)
     same_host = held["host"].eqNullSafe(sizes["host"])
     return held.join(sizes, same_host).where(F.col("holders") > share * F.col("documents")).select(held["host"], "line")
 
