@@ -78,6 +78,28 @@ def test_a_repeated_passage_stays_where_it_occurs_first(spark):
             assert row.text == original and not spans
 
 
+def test_passages_that_start_and_end_in_mid_sentence_are_removed(spark):
+    rng = random.Random(12)
+
+    def words(n):
+        return sentence(rng, n).lower().rstrip(".")
+
+    rows, passages = [], []
+    for i in range(200):
+        # one long sentence, or a sentence break somewhere in the passage
+        cut = rng.randint(1, 49)
+        passages.append(words(50) if i % 2 else f"{words(cut)}. {words(50 - cut).capitalize()}")
+        rows += [(2 * i + k, f"{words(rng.randint(5, 40))} {passages[i]} {words(rng.randint(5, 40))}") for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(docs).collect()}
+    for i, passage in enumerate(passages):
+        (_, first), (_, second) = rows[2 * i : 2 * i + 2]
+        assert found[2 * i].text == first
+        [span] = found[2 * i + 1].removed_spans
+        removed = second[span.start : span.end]
+        assert removed.strip() in passage and len(removed.split()) >= 50 - 2 * repeated_passages.LONGEST_PART
+
+
 def test_repeats_in_odd_documents(odd_documents, no_documents):
     result = repeated_passages.drop_repeated_passages(odd_documents)
     rows = result.collect()

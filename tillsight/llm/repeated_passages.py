@@ -1,7 +1,10 @@
 """Removal of passages that occur more than once in a corpus.
 
-Texts are cut into units (lines, and the sentences in them), each unit is
-normalised and hashed, and digests are grouped over the whole corpus. The unit
+Texts are cut into units (lines, the sentences in them, and parts of long
+sentences), each unit is normalised and hashed, and digests are grouped over the
+whole corpus. Long sentences are cut where their words say so, not at fixed
+places, so a passage is cut alike wherever it starts and ends: of any repeated
+passage at most ``LONGEST_PART`` words at either end are missed. The unit
 of the first-ranked document stays; later ones are removed where they form a
 passage, that is where neighbouring repeated units together have enough words.
 Chance repeats of short sentences therefore stay.
@@ -21,14 +24,52 @@ from tillsight.llm.texts import document_key, list_column, stored, text_values
 #: A unit ends at a line break, after a full stop, and before a capital that follows a space.
 UNIT_BREAK = re.compile(r"\n|(?<=[.!?]) | (?=[A-ZÀ-ÖØ-Þ])")
 _MARKS = " \t\r.,;:!?\"'()|*#$%&"
+_WORD = re.compile(r"\S+")
+
+#: Sentences with more words are cut into parts of so many words at most.
+LONGEST_PART = 14
+#: A part is compared together with its neighbours up to so many words, as two or three words recur by chance.
+LEAST_COMPARED = 8
+
+
+def part_ends(words: list[str]) -> list[int]:
+    """Where the parts of a sentence end: after the word with the smallest hash of each ``LONGEST_PART`` in a row."""
+    hashes = [xxhash.xxh32_intdigest(word.strip(_MARKS)) for word in words]
+    ends, smallest = [], -1
+    for last in range(LONGEST_PART - 1, len(words)):
+        first = last - LONGEST_PART + 1
+        if smallest < first:
+            # the last one of equal hashes, so that the choice depends on these words alone
+            smallest = min(range(last, first - 1, -1), key=hashes.__getitem__)
+        elif hashes[last] <= hashes[smallest]:
+            smallest = last
+        if not ends or ends[-1] != smallest + 1:
+            ends.append(smallest + 1)
+    return ends if ends and ends[-1] == len(words) else [*ends, len(words)]
 
 
 def units_of(text: str) -> list[tuple[int, int, str]]:
-    """First character, end and normalised form of each unit; together they cover the text."""
+    """First character, end and compared form of each unit; together they cover the text."""
     edges = [0, *(match.end() for match in UNIT_BREAK.finditer(text))]
     if edges[-1] < len(text):
         edges.append(len(text))
-    return [(a, b, " ".join(text[a:b].lower().split()).strip(_MARKS)) for a, b in zip(edges, edges[1:])]
+    units = []
+    for a, b in zip(edges, edges[1:]):
+        words = text[a:b].lower().split()
+        if len(words) <= LONGEST_PART:
+            units.append((a, b, " ".join(words).strip(_MARKS)))
+            continue
+        places = [match.start() for match in _WORD.finditer(text, a, b)]
+        first = 0
+        for end in part_ends(words):
+            compared = " ".join(words[max(0, min(first, end - LEAST_COMPARED)) : end])
+            if end < LEAST_COMPARED:
+                # the line break keeps apart the parts that are filled up to the same words
+                compared += "\n" + " ".join(words[end:LEAST_COMPARED])
+            until = places[end] if end < len(words) else b
+            units.append((places[first] if first else a, until, compared.strip(_MARKS)))
+            first = end
+    return units
 
 
 def repeated_spans(text: str, seen_before: set[int], min_words: int) -> list[tuple[int, int]]:
@@ -42,7 +83,7 @@ def repeated_spans(text: str, seen_before: set[int], min_words: int) -> list[tup
     for k, (a, b, unit) in enumerate([*units_of(text), (len(text), len(text), None)]):
         if unit is not None and (k in seen_before or unit in own or not unit):
             start = a if start is None else start
-            words += len(unit.split())
+            words += len(text[a:b].strip(_MARKS).split())
         else:
             if words >= min_words:
                 spans.append((start, a))
