@@ -112,3 +112,14 @@ def test_word_piece_counts_equal_a_greedy_tokenizer(odd_documents, no_documents,
     assert [row["n_words"] for row in rows] == [len((row["text"] or "").split()) for row in rows]
     assert all(row["n_tokens"] >= row["n_words"] for row in rows)
     assert word_pieces.count_word_pieces(no_documents, path).count() == 0
+
+
+def test_numbers_and_texts_without_spaces_count_all_their_pieces(spark, tokenizer_dir):
+    path = os.path.join(tokenizer_dir, PIECES)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    samples = ["2024", "97.51.17.173", "今日は天気がいいので散歩に行きます。", "\U0001f600", "ñandú"]
+    docs = spark.createDataFrame([(sample,) for sample in samples], "text string")
+    rows = {row.text: row for row in word_pieces.count_word_pieces(docs, path).collect()}
+    assert rows["2024"].n_tokens == 5
+    assert [rows[x].n_tokens for x in samples[:4]] == [len(library.encode(x)) for x in samples[:4]]
+    assert all(row.n_unknown_words == 0 and row.n_tokens > 1 for row in rows.values())

@@ -26,17 +26,24 @@ class WordPieceCounter(dict):
 
     ``initial`` pieces start a word, ``continuing`` pieces follow within it. The
     longest piece that fits is taken first, and a word that then can't be ended
-    counts as unknown.
+    counts as unknown. An empty initial piece is a mark that stands before a word
+    as a token of its own, where no longer piece fits. With ``spell_bytes``, a
+    character that is no piece counts as its UTF-8 bytes, so no word is unknown.
     """
 
-    def __init__(self, initial, continuing):
+    def __init__(self, initial, continuing, spell_bytes: bool = False):
         super().__init__()
+        initial, continuing = set(initial), set(continuing)
+        self.spell_bytes = spell_bytes
         self.next: list[dict[str, int]] = [{}, {}]
         self.fail: list[int | None] = [None, None]
         self.popped = [0, 0]
         complete = {self._add(0, piece) for piece in initial if piece}
         complete |= {self._add(1, piece) for piece in continuing if piece}
-        self._link(complete)
+        if "" in initial:
+            self.fail[0], self.popped[0] = 1, 1
+        spelled = {c for piece in initial | continuing for c in piece} - continuing if spell_bytes else ()
+        self._link(complete, {self._add(1, character): len(character.encode()) for character in spelled})
 
     def _add(self, node: int, piece: str) -> int:
         for character in piece:
@@ -49,15 +56,15 @@ class WordPieceCounter(dict):
             node = following
         return node
 
-    def _link(self, complete: set[int]) -> None:
+    def _link(self, complete: set[int], spelled: dict[int, int]) -> None:
         level = [0, 1]
         while level:
             below = []
             for parent in level:
                 for character, node in self.next[parent].items():
                     below.append(node)
-                    if node in complete:
-                        self.fail[node], self.popped[node] = 1, 1
+                    if node in complete or node in spelled:
+                        self.fail[node], self.popped[node] = 1, spelled.get(node, 1)
                         continue
                     at, count = self.fail[parent], self.popped[parent]
                     while at is not None and character not in self.next[at]:
@@ -72,10 +79,15 @@ class WordPieceCounter(dict):
         for character in word:
             while character not in self.next[node]:
                 if self.fail[node] is None:
-                    return 0
+                    break
                 count += self.popped[node]
                 node = self.fail[node]
-            node = self.next[node][character]
+            if character in self.next[node]:
+                node = self.next[node][character]
+            elif self.spell_bytes and node == 1:
+                count += len(character.encode())
+            else:
+                return 0
         while node != 1:
             if self.fail[node] is None:
                 return 0
@@ -92,12 +104,13 @@ class WordPieceCounter(dict):
 
 @functools.lru_cache(maxsize=4)
 def load_counter(model_path: str) -> WordPieceCounter:
-    """A counter over the ordinary pieces of a SentencePiece model; those with a leading space start a word."""
+    """A counter over the pieces of a SentencePiece model; those with a leading space start a word."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     ids = range(model.get_piece_size())
     pieces = [model.id_to_piece(i) for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
     space = "\N{LOWER ONE EIGHTH BLOCK}"
-    return WordPieceCounter([p[1:] for p in pieces if p[0] == space], [p for p in pieces if space not in p])
+    initial, continuing = [p[1:] for p in pieces if p[0] == space], [p for p in pieces if space not in p]
+    return WordPieceCounter(initial, continuing, spell_bytes=any(map(model.is_byte, ids)))
 
 
 def count_word_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
