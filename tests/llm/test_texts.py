@@ -125,3 +125,28 @@ def test_conversations_are_rebuilt_from_quotes(spark):
     assert found[3].text == "I see." and found[4].text == "No.\nReally." and found[2].text == second and found[6].text == ""
     empty = spark.createDataFrame([], "message_id long, sent int, body string")
     assert quoted_replies.reply_conversations(empty).count() == 0
+
+
+def test_a_repeated_answer_is_linked_by_time_and_by_deeper_quotes(spark):
+    # made-up mails
+    rows = [
+        (1, 1, "Is it open?"),
+        (2, 2, "Yes.\n> Is it open?"),
+        (3, 3, "Is it far?\n> Yes.\n>> Is it open?"),
+        (4, 4, "Yes.\n> Is it far?\n>> Yes."),
+        (5, 5, "A pity.\n> Yes.\n>> Is it far?"),
+        (6, 6, "Good.\n> Yes.\n>> Is it open?"),
+        (7, 7, "Well.\n> Yes."),
+    ]
+    expected = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 2, 7: 4}
+    for i in range(100, 2100, 2):
+        rows += [(i, i, "Thanks."), (i + 1, i + 1, f"Number {i}\n> Thanks.")]
+        expected |= {i: None, i + 1: i}
+    mails = spark.createDataFrame(rows, "message_id long, sent int, body string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # the common answer then lies in several partitions
+    try:
+        found = quoted_replies.reply_conversations(mails).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert {row.message_id: row.answers for row in found} == expected

@@ -2,7 +2,8 @@
 
 Mail and forum replies repeat what they answer, with one ``>`` per level. Each
 message is cut into passages of one quote level, passages are normalised and
-hashed, and a quoted passage leads to the message that first wrote it. The
+hashed, and a quoted passage leads to the latest earlier message that wrote it;
+where several did, the quotes within the quote tell them apart. The
 nearest level that can be linked gives the message answered; following these
 links gives the conversation and the depth of each reply. The quotes themselves
 are dropped.
@@ -13,7 +14,7 @@ quoted by very many messages is one row on the side it is looked up in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.texts import stored
@@ -61,15 +62,61 @@ def passages_of(lines):
     return F.filter(parts, lambda part: part["text"] != "")
 
 
+def passage_keys(passages: DataFrame) -> DataFrame:
+    """Each passage under up to four keys: its text alone, with its whole level, with the next level, with both.
+
+    A quote and its writer share more of them, the more they agree; ``closeness`` is higher for the later ones.
+    """
+    level_hash = F.transform(
+        F.array_distinct(F.transform("passages", lambda part: part["level"])),
+        lambda level: F.struct(
+            level,
+            F.xxhash64(F.transform(F.filter("passages", lambda part: part["level"] == level), lambda part: F.lower(part["text"]))),
+        ),
+    )
+    parts = passages.withColumn("levels", F.map_from_entries(level_hash))
+    parts = parts.select("scope", "id", "sent", "levels", F.inline("passages"))
+    whole, deeper = F.col("levels")[F.col("level")], F.col("levels")[F.col("level") + 1]
+
+    def key(closeness, *context):
+        hashed = F.xxhash64("scope", F.lower("text"), F.lit(closeness), *context)
+        return F.struct(F.lit(closeness).alias("closeness"), hashed.alias("key"))
+
+    keys = F.array(key(0), key(1, whole))
+    keys = F.when(deeper.isNull(), keys).otherwise(F.concat(keys, F.array(key(2, deeper), key(3, whole, deeper))))
+    return parts.select("scope", "id", "sent", "level", F.inline(keys))
+
+
+def latest_writers(keys: DataFrame) -> DataFrame:
+    """The quoted keys that were written before, each with its latest earlier ``writer`` (sent, id).
+
+    Keys are sorted by time and looked up within a stretch of time first, so
+    that a text written very often is spread over many tasks.
+    """
+    order = ["sent", "writes", "id"]
+    # at the same time quotes come first, as they can't quote what is sent just then
+    events = keys.withColumn("writes", F.col("level") == 0).orderBy("key", *order)
+    events = stored(events.withColumn("stretch", F.spark_partition_id()))
+    writer = F.when(F.col("writes"), F.struct("sent", "id"))
+    before = Window.partitionBy("key", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    quotes = events.withColumn("near", F.last(writer, ignorenulls=True).over(before)).where("not writes")
+    stretches = events.groupBy("key", "stretch").agg(F.max(writer).alias("last"))
+    earlier = Window.partitionBy("key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.select("key", "stretch", F.max("last").over(earlier).alias("far")).where("far is not null")
+    found = quotes.join(stretches, ["key", "stretch"], "left").withColumn("writer", F.coalesce("near", "far"))
+    return found.where("writer is not null").select("scope", "id", "level", "closeness", "writer")
+
+
 def link_quotes(
     messages: DataFrame, id_column: str, order_column: str, body_column: str, scope_column: str | None = None
 ) -> DataFrame:
     """One row per message: scope, id, sent, text without quotes, and the message it answers, ``levels`` up.
 
-    A quoted passage belongs to the earliest message that wrote it itself,
-    within the scope if one is given, and only if that was sent before. Of
-    several messages quoted at a level, the one with most passages wins, ties go
-    to the latest. Messages that answer none have a null ``answers``.
+    A quoted passage belongs to the latest message sent before that wrote it
+    itself, within the scope if one is given. Of several candidates at a level,
+    the one that quotes what is quoted one level deeper wins, then the one whose
+    whole text is quoted, the one with most passages, and the latest. Messages
+    that answer none have a null ``answers``.
     """
     scope = F.col(scope_column) if scope_column else F.lit(None).cast("string")
     rows = messages.select(
@@ -84,21 +131,17 @@ def link_quotes(
     own = F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["text"])
     texts = rows.select("scope", "id", "sent", F.trim(F.array_join(own, "\n"), F.lit(" \n")).alias("text"))
 
-    passages = rows.select("scope", "id", "sent", passages_of(F.col("lines")).alias("passages"))
-    parts = passages.select("scope", "id", "sent", F.inline("passages")).withColumn("digest", F.xxhash64(F.lower("text")))
-    writers = parts.where("level = 0").groupBy("scope", "digest").agg(F.min(F.struct("sent", "id")).alias("writer"))
-    quotes = parts.where("level > 0").groupBy("scope", "id", "sent", "level", "digest").agg(F.count(F.lit(1)).alias("n"))
-    same = quotes["scope"].eqNullSafe(writers["scope"]) & (quotes["digest"] == writers["digest"])
-    linked = quotes.join(writers, same & (F.col("writer.sent") < F.col("sent"))).select(
-        quotes["scope"], quotes["id"], "level", "writer", "n"
-    )
-    votes = linked.groupBy("scope", "id", "level", "writer").agg(F.sum("n").alias("votes"))
-    nearest = votes.groupBy("scope", "id").agg(F.max(F.struct(-F.col("level"), "votes", "writer")).alias("best"))
+    passages = rows.where("sent is not null").select("scope", "id", "sent", passages_of(F.col("lines")).alias("passages"))
+    linked = latest_writers(passage_keys(passages))
+    votes = linked.groupBy("scope", "id", "level", "writer")
+    votes = votes.agg(F.max("closeness").alias("closeness"), F.count(F.lit(1)).alias("votes"))
+    best = F.max(F.struct((-F.col("level")).alias("up"), "closeness", "votes", "writer")).alias("best")
+    nearest = votes.groupBy("scope", "id").agg(best)
     nearest = nearest.select(
         F.col("scope").alias("_scope"),
         F.col("id").alias("_id"),
         F.col("best.writer.id").alias("answers"),
-        (-F.col("best.col1")).alias("levels"),
+        (-F.col("best.up")).alias("levels"),
     )
     both = F.col("scope").eqNullSafe(F.col("_scope")) & F.col("id").eqNullSafe(F.col("_id"))
     return texts.join(nearest, both, "left").drop("_scope", "_id")
