@@ -292,3 +292,19 @@ def test_a_line_break_after_a_sale_time_is_not_accepted(spark):
 
     times = spark.createDataFrame([("1/5/2023 7:05",), ("1/5/2023 7:05\n",)], "t string")
     assert [r[0] is None for r in times.select(parse_sale_time("t")).collect()] == [False, True]
+
+
+def test_a_quoted_field_keeps_its_text_whatever_it_holds(spark):
+    # made-up export lines: carriage return, line feed, Unicode line separators and quotes within quotes
+    texts = ["a\rb", "a\nb\n", "a b ", "a\x85b", 'say "hi"', "\r", "x,\r,y"]
+    header = ",".join(SALE_COLUMNS)
+    lines = [("s1/a.csv", 1, header)]
+    for i, text in enumerate(texts):
+        quoted = text.replace('"', '""')
+        lines.append(("s1/a.csv", i + 2, f'T{i},C1,P1,"{quoted}",1,2.50,1/1/2024 9:00,North,Cash'))
+    lines.append(("s1/a.csv", 99, 'T99,C1,P1,"left open\r, to the end'))
+    got = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()
+    by_id = {row.transaction_id: row for row in got}
+    assert [by_id[f"T{i}"].category for i in range(len(texts))] == texts
+    assert all(by_id[f"T{i}"].payment_mode == "Cash" for i in range(len(texts)))
+    assert by_id["T99"].category == "left open\r, to the end"

@@ -86,3 +86,32 @@ def test_watermark_drops_rows_after_their_window_closed(spark, scratch):
         ("2024-03-02 20:00:00", "Books"): (1, "10.00"),
         ("2024-03-03 09:00:00", "Books"): (1, "10.00"),
     }
+
+
+def test_reexported_sales_are_dropped_across_restarts(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillsight.schema import TXNS_SCHEMA
+
+    def row(tid, day, region="North", quantity=1):
+        # made-up sale rows for the test, received so many days after 1 March
+        received = dt.datetime(2024, 3, 1) + dt.timedelta(days=day)
+        return (tid, "C1", "P1", "Books", quantity, Decimal("10.00"), "2/1/2024 9:00", region, "Cash", f"s1/{day}.csv", received)
+
+    files = [
+        [row("T1", 0), row("T1", 0), row("T2", 0, None)],
+        [row("T1", 5), row("T2", 5, None), row("T1", 5, quantity=2)],
+        [row("T1", 29), row("T3", 29)],
+        [row("T4", 80)],
+        [row("T1", 90)],
+    ]
+    table, checkpoint, landing = (os.path.join(scratch, name) for name in ("kept", "kept_ckpt", "landing"))
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, TXNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{landing}/part={i}")
+        for _ in range(2):
+            stream = jobs.sale_stream(spark, landing, 1)
+            jobs.run_to_end(jobs.start_reexport_removal(stream, table, checkpoint))
+    origin = dt.datetime(2024, 3, 1)
+    got = sorted((r.transaction_id, (r.received_at - origin).days, r.quantity) for r in spark.read.parquet(table).collect())
+    assert got == [("T1", 0, 1), ("T1", 5, 2), ("T1", 90, 1), ("T2", 0, 1), ("T3", 29, 1), ("T4", 80, 1)]

@@ -11,44 +11,40 @@ from tillsight.operators.dedup import latest_sale_versions
 from tillsight.plans import upsert
 
 
+def _first_days(spark, sf, target, n):
+    txns = spark.read.parquet(f"{sf}/txns.parquet")
+    days = upsert.pending_days(spark, target, txns)[:n]
+    return txns.where(F.date_format(utc_date("received_at"), "yyyy-MM-dd") <= days[-1]), days
+
+
 def test_day_by_day_equals_all_at_once_and_is_idempotent(spark, sf_small, scratch):
-    txns = spark.read.parquet(f"{sf_small}/txns.parquet")
     target = f"{scratch}/a"
-    days = upsert.pending_days(spark, target, txns)[:12]
-    txns = txns.where(utc_date("received_at") <= days[-1])
+    txns, days = _first_days(spark, sf_small, target, 12)
     for day in days[:3]:
-        upsert.merge_day(spark, target, txns, day)
+        upsert.merge_days(spark, target, txns, [day])
     before = normalise(upsert.read_upsert_table(spark, target).collect())
-    upsert.merge_day(spark, target, txns, days[1])
+    upsert.merge_days(spark, target, txns, [days[1]])
     assert normalise(upsert.read_upsert_table(spark, target).collect()) == before
     assert upsert.merged_days(spark, target) == days[:3]
     assert upsert.merge_pending_days(spark, target, txns) == 9
     assert upsert.merged_days(spark, target) == days
     expected = normalise(latest_sale_versions(txns).collect())
     assert normalise(upsert.read_upsert_table(spark, target).collect()) == expected
-    upsert.compact(spark, target)
-    assert normalise(upsert.read_upsert_table(spark, target).collect()) == expected
-    upsert.merge_day(spark, target, txns, days[4])
+    upsert.merge_days(spark, target, txns, [days[4]])
     assert normalise(upsert.read_upsert_table(spark, target).collect()) == expected
     assert upsert.merged_days(spark, target) == days
 
 
-def test_stop_keeps_the_days_before_it(spark, sf_small, scratch, monkeypatch):
-    txns = spark.read.parquet(f"{sf_small}/txns.parquet")
+def test_stop_keeps_the_days_before_it(spark, sf_small, scratch):
     target = f"{scratch}/d"
-    days = upsert.pending_days(spark, target, txns)[:6]
-    txns = txns.where(utc_date("received_at") <= days[-1])
-    select_day = upsert.arrivals_of
-
-    def broken_on_fifth(arrivals, day):
-        rows = select_day(arrivals, day)
-        return rows.withColumn("region", F.raise_error(F.lit("stopped"))) if day == days[4] else rows
-
-    monkeypatch.setattr(upsert, "arrivals_of", broken_on_fifth)
+    txns, days = _first_days(spark, sf_small, target, 6)
+    upsert.merge_days(spark, target, txns, days[:4])
+    kept = normalise(upsert.read_upsert_table(spark, target).collect())
+    broken = txns.withColumn("region", F.raise_error(F.lit("stopped")))
     with pytest.raises(Exception, match="stopped"):
-        upsert.merge_pending_days(spark, target, txns)
-    monkeypatch.undo()
+        upsert.merge_pending_days(spark, target, broken)
     assert upsert.merged_days(spark, target) == days[:4]
+    assert normalise(upsert.read_upsert_table(spark, target).collect()) == kept
     assert upsert.pending_days(spark, target, txns) == days[4:]
     upsert.merge_pending_days(spark, target, txns)
     assert normalise(upsert.read_upsert_table(spark, target).collect()) == normalise(latest_sale_versions(txns).collect())
@@ -80,16 +76,13 @@ def test_later_arrival_replaces_earlier(spark, scratch):
     assert upsert.merge_pending_days(spark, target, df) == 0
 
 
-def test_version_written_without_ledger_entry_is_ignored(spark, sf_small, scratch):
-    txns = spark.read.parquet(f"{sf_small}/txns.parquet")
+def test_rows_of_a_day_not_yet_listed_are_ignored(spark, sf_small, scratch):
     target = f"{scratch}/c"
-    days = upsert.pending_days(spark, target, txns)[:5]
-    txns = txns.where(utc_date("received_at") <= days[-1])
-    for day in days[:3]:
-        upsert.merge_day(spark, target, txns, day)
+    txns, days = _first_days(spark, sf_small, target, 5)
+    upsert.merge_days(spark, target, txns, days[:3])
     current = normalise(upsert.read_upsert_table(spark, target).collect())
-    # a merge that stopped after writing its version but before committing it
-    txns.limit(5).write.parquet(f"{target}/versions/v-stopped")
+    # a merge that stopped after writing a part of its day but before listing it
+    txns.limit(5).write.parquet(f"{target}/sales/arrival_day={days[3]}")
     assert normalise(upsert.read_upsert_table(spark, target).collect()) == current
     assert upsert.pending_days(spark, target, txns) == days[3:]
     upsert.merge_pending_days(spark, target, txns)

@@ -27,6 +27,7 @@ STREAMS = {
     "daily_revenue": streaming.start_daily_revenue,
     "payment_mode_usage": streaming.start_payment_mode_usage,
     "hourly_revenue": streaming.start_hourly_revenue,
+    "reexport_removal": streaming.start_reexport_removal,
 }
 
 

@@ -2,9 +2,10 @@
 
 from tillsight.functions.money import line_total, money_sum
 from tillsight.functions.rows import all_present
-from tillsight.functions.text import csv_fields, match_key
+from tillsight.functions.text import csv_fields, match_key, strip_space
 from tillsight.functions.time import (
     parse_sale_time,
+    parse_time_as,
     sale_time_is_valid,
     utc_date,
     utc_hour,
@@ -19,7 +20,9 @@ __all__ = [
     "match_key",
     "money_sum",
     "parse_sale_time",
+    "parse_time_as",
     "sale_time_is_valid",
+    "strip_space",
     "utc_date",
     "utc_hour",
     "utc_month",

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 # field (doubled quotes inside; a quote left open runs to the line end) or a
 # run of characters up to the next comma.
 # Possessive repeats keep the matcher from recursing, however long a field is.
-_CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*)'
+_CSV_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+(?:"|\z)|[^,]*)'
+# What a quoted field holds, whatever the characters: carriage returns and line separators too.
+_CSV_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)'
+
+
+def strip_space(text) -> Column:
+    """Text with white space (Unicode rules) removed at both ends."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def match_key(text) -> Column:
     """Text with white space removed at both ends, lower-cased (Unicode rules)."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+    return F.lower(strip_space(text))
 
 
 def csv_fields(line) -> Column:
@@ -34,5 +41,5 @@ def csv_unquote(field) -> Column:
     an empty field and a quoted empty field (``""``) give null.
     """
     field = F.col(field) if isinstance(field, str) else field
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*?)"?$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, _CSV_QUOTED, 1), '""', '"')
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

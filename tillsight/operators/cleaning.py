@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions import all_present, line_total, parse_sale_time
+from tillsight.functions import all_present, line_total, parse_sale_time, parse_time_as, strip_space
 
 
 def drop_incomplete_rows(df: DataFrame, subset=None) -> DataFrame:
@@ -41,6 +41,32 @@ def parse_timestamp(df: DataFrame, column: str = "timestamp") -> DataFrame:
     return df.withColumn(column, parse_sale_time(column))
 
 
+#: Ways in which tills write sale times, the usual one first.
+SALE_TIME_FORMATS = (
+    "M/d/yyyy H:mm",
+    "M/d/yyyy H:mm:ss",
+    "yyyy-MM-dd HH:mm:ss",
+    "M/d/yy H:mm",
+    "M/d/yyyy h:mm a",
+)
+
+
+def recover_sale_times(df: DataFrame, formats=SALE_TIME_FORMATS, column: str = "timestamp") -> DataFrame:
+    """Read the time text in ``column`` by the first of ``formats`` that fits, and name it in ``time_format``.
+
+    White space around the text is ignored. Text that fits no format, or names
+    an impossible date, gives null in both columns. Times that
+    :func:`parse_timestamp` reads stay the same as long as the usual format
+    comes first.
+    """
+    tried = [f"_read_as_{i}" for i in range(len(formats))]
+    bare = df.withColumn("_bare_time", strip_space(column))
+    # a projection of their own, so that each format is tried once per row
+    read = bare.withColumns({name: parse_time_as("_bare_time", f) for name, f in zip(tried, formats)})
+    fitting = F.coalesce(*[F.when(F.col(name).isNotNull(), F.lit(f)) for name, f in zip(tried, formats)])
+    return read.withColumn(column, F.coalesce(*tried)).withColumn("time_format", fitting).drop("_bare_time", *tried)
+
+
 def add_total_amount(df: DataFrame, quantity: str = "quantity", price: str = "price") -> DataFrame:
     """Append ``total_amount = quantity * price``, exact, with no rounding."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -106,6 +132,29 @@ SELECT * REPLACE (
 FROM txns
 """
 
+# Trims with a character list, since DuckDB's own trim takes spaces only.
+RECOVER_SALE_TIMES_SQL = r"""
+WITH bare AS (
+  SELECT *, regexp_replace(timestamp, '^\s+|\s+$', '', 'g') AS t FROM txns),
+read AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(t, '%m/%d/%Y %H:%M') END AS t1,
+    CASE WHEN regexp_full_match(t, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}')
+         THEN try_strptime(t, '%m/%d/%Y %H:%M:%S') END AS t2,
+    CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END AS t3,
+    CASE WHEN regexp_full_match(t, '\d{1,2}/\d{1,2}/\d{2} \d{1,2}:\d{2}')
+         THEN try_strptime(regexp_replace(t, '/(\d\d) ', '/20\1 '), '%m/%d/%Y %H:%M') END AS t4,
+    CASE WHEN regexp_full_match(t, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2} [AaPp][Mm]')
+         THEN try_strptime(upper(t), '%m/%d/%Y %I:%M %p') END AS t5
+  FROM bare)
+SELECT transaction_id, customer_id, product_id, category, quantity, price, coalesce(t1, t2, t3, t4, t5) AS timestamp,
+       region, payment_mode, export_file, received_at,
+       CASE WHEN t1 IS NOT NULL THEN 'M/d/yyyy H:mm' WHEN t2 IS NOT NULL THEN 'M/d/yyyy H:mm:ss'
+            WHEN t3 IS NOT NULL THEN 'yyyy-MM-dd HH:mm:ss' WHEN t4 IS NOT NULL THEN 'M/d/yy H:mm'
+            WHEN t5 IS NOT NULL THEN 'M/d/yyyy h:mm a' END AS time_format
+FROM read
+"""
+
 ADD_TOTAL_AMOUNT_SQL = "SELECT *, quantity * price AS total_amount FROM txns"
 
 QUARANTINE_BAD_SALES_SQL = r"""

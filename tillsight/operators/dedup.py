@@ -32,17 +32,18 @@ def dedup_reexported_sales(txns: DataFrame) -> DataFrame:
     )
 
 
-def latest_sale_versions(txns: DataFrame) -> DataFrame:
+def latest_sale_versions(txns: DataFrame, within=()) -> DataFrame:
     """The current version of each sale: per transaction_id, the row received last.
 
+    With columns ``within``, a sale has a row for each of their values, and they come last.
+
     Ties on received_at go to the greatest export_file; rows still tied are
     copies, and the remaining columns decide deterministically.
     """
     others = [c for c in TXNS_COLUMNS if c not in ("transaction_id", "received_at", "export_file")]
     latest = F.max(F.struct("received_at", "export_file", *others)).alias("latest")
-    return txns.groupBy("transaction_id").agg(latest).select(
-        "transaction_id", *[f"latest.{c}" for c in TXNS_COLUMNS if c != "transaction_id"]
-    ).select(*TXNS_COLUMNS)
+    picked = ["transaction_id" if c == "transaction_id" else f"latest.{c}" for c in TXNS_COLUMNS]
+    return txns.groupBy("transaction_id", *within).agg(latest).select(*picked, *within)
 
 
 def repeated_transaction_report(txns: DataFrame) -> DataFrame:

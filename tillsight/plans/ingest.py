@@ -98,6 +98,12 @@ def ingest_sales_exports_job(spark: SparkSession, data_dir: str, target: str | N
     return table
 
 
+def cleaned_lines(lines: DataFrame) -> DataFrame:
+    """The clean sale rows of landed export files: nine sale columns, total_amount, source_file."""
+    rows = parse_export_lines(lines, keep_file=True)
+    return clean_sales(rows, SALE_COLUMNS).select(*SALE_COLUMNS, "total_amount", F.col("file_name").alias("source_file"))
+
+
 def _ledger(spark: SparkSession, ledger_path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(ledger_path)
@@ -122,11 +128,7 @@ def ingest_new_export_files(spark: SparkSession, lines: DataFrame, table_path: s
         return 0
     batch = "b" + hashlib.sha256(f"{summary['n']}:{summary['h']}".encode()).hexdigest()[:20]
     new_lines = lines.join(files, "file_name", "left_semi")
-    rows = parse_export_lines(new_lines, keep_file=True)
-    cleaned = clean_sales(rows, SALE_COLUMNS).select(
-        *SALE_COLUMNS, "total_amount", F.col("file_name").alias("source_file")
-    )
-    cleaned.write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
+    cleaned_lines(new_lines).write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
     files.select("file_name").write.mode("overwrite").parquet(f"{ledger_path}/batch={batch}")
     return int(summary["n"])
 

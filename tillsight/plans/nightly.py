@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tillsight.config import fresh_work_path
 from tillsight.operators import customers, payments, revenue, sql_reports
 from tillsight.operators.cleaning import clean_sales
+from tillsight.plans.ingest import cleaned_lines
 from tillsight.schema import SALE_COLUMNS
-from tillsight.sources.csv_exports import parse_export_lines
 from tillsight.sources.store import read_sales, write_sales
 from tillsight.sources.tables import read_export_lines, read_txns
 
@@ -41,10 +41,7 @@ REPORTS = {
 def cleaned_exports(txns: DataFrame, lines: DataFrame) -> DataFrame:
     """Both export kinds cleaned into one table: nine sale columns, total_amount, source_file."""
     typed = clean_sales(txns).select(*SALE_COLUMNS, "total_amount", F.col("export_file").alias("source_file"))
-    legacy = clean_sales(parse_export_lines(lines, keep_file=True), SALE_COLUMNS).select(
-        *SALE_COLUMNS, "total_amount", F.col("file_name").alias("source_file")
-    )
-    return typed.unionByName(legacy)
+    return typed.unionByName(cleaned_lines(lines))
 
 
 def nightly_sales_batch(spark: SparkSession, txns: DataFrame, lines: DataFrame, warehouse: str) -> DataFrame:

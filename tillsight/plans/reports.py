@@ -13,13 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import (
+    baskets,
     catalog,
     customers,
     estimates,
     learning,
+    misspellings,
+    outlook,
     payments,
+    prices,
     products,
     quality,
+    restatement,
+    returns,
     revenue,
     sql_reports,
 )
@@ -264,3 +270,43 @@ def store_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_category_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of a store's monthly revenue."""
     return revenue.store_category_mix(sales(spark, data_dir))
+
+
+def monthly_revenue_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as reported at its close and as known now."""
+    return restatement.monthly_revenue_restatement(read_txns(spark, data_dir))
+
+
+def off_price_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales charged off the price that was in force for their product."""
+    return prices.off_price_sales(sales(spark, data_dir))
+
+
+def price_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods during which each product kept one price."""
+    return prices.price_periods(sales(spark, data_dir))
+
+
+def trace_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the purchase that it refunds."""
+    return returns.trace_returns(sales(spark, data_dir))
+
+
+def misspelt_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare categories, regions and payment modes with the common label that each may misspell."""
+    return misspellings.misspelt_labels(read_txns(spark, data_dir))
+
+
+def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products that customers buy in the same visit."""
+    return baskets.products_bought_together(sales(spark, data_dir))
+
+
+def customer_repurchase_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying again within 30 days."""
+    return outlook.customer_repurchase_scores(sales(spark, data_dir))
+
+
+def product_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each product will sell in the next 28 days."""
+    return outlook.product_demand_forecast(sales(spark, data_dir))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.config import fresh_work_path
+from tillsight.config import fresh_work_path, materialize
 from tillsight.operators import cleaning, dedup
-from tillsight.sources.store import read_sales_by_month, write_sales_by_month
-from tillsight.sources.tables import read_txns
-from tillsight.plans.stored import store_clean_sales
+from tillsight.operators.trusted_sales import trusted_sales
+from tillsight.plans.ingest import cleaned_lines
+from tillsight.plans.stored import store_clean_sales, stored_clean_sales
+from tillsight.schema import SALE_COLUMNS
+from tillsight.sources.store import read_sales, read_sales_by_month, write_sales, write_sales_by_customer, write_sales_by_month
+from tillsight.sources.tables import read_export_lines, read_products, read_shoppers, read_txns
 
 
 def drop_incomplete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +51,33 @@ def store_clean_sales_by_month_job(spark: SparkSession, data_dir: str, target: s
     return read_sales_by_month(spark, target, schema)
 
 
+def store_clean_sales_bucketed_job(
+    spark: SparkSession, data_dir: str, table: str = "clean_sales_by_customer", target: str | None = None
+) -> DataFrame:
+    """Store the cleaned rows bucketed by customer as ``table`` and return every row of it."""
+    target = target or fresh_work_path(spark, "clean_sales_by_customer")
+    write_sales_by_customer(cleaning.clean_sales(read_txns(spark, data_dir)), table, target)
+    return spark.table(table)
+
+
+def recover_sale_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.recover_sale_times(read_txns(spark, data_dir))
+
+
+def store_trusted_sales_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the table of trusted sales from both kinds of export, replace ``target`` by it and read it back.
+
+    The typed exports come from the stored cleaned table; the lines of the older
+    tills are parsed once, for labels and rows alike.
+    """
+    target = target or fresh_work_path(spark, "trusted_sales")
+    typed = stored_clean_sales(spark, data_dir).select(*SALE_COLUMNS, "total_amount", F.col("export_file").alias("source_file"))
+    lines = materialize(cleaned_lines(read_export_lines(spark, data_dir)))
+    trusted = trusted_sales(typed.unionByName(lines), read_products(spark, data_dir), read_shoppers(spark, data_dir))
+    write_sales(trusted, target)
+    return read_sales(spark, target, schema=trusted.schema)
+
+
 def quarantine_bad_sales_job(
     spark: SparkSession, data_dir: str, quarantine: str | None = None, good: str | None = None
 ) -> DataFrame:

@@ -1,133 +1,90 @@
 """A sales table keyed by transaction_id, kept current by upserting arrival days.
 
-Arrivals come in batches, one per UTC calendar day of ``received_at``. Merging a
-day reads and writes only that day: its latest row per id goes to a folder of
-its own, and a ledger entry then commits the folder. Readers take, per id, the
-row with the greatest ``(received_at, export_file)`` over the committed folders,
-which is what applying the days one after another gives, since a later day's
-rows were always received later.
-
-A stop before a ledger entry leaves the table as it was, and the next run
-resumes at the first day the ledger does not list. Merging a day again replaces
-its folder by an equal one. Once many folders have gathered they are combined
-into one, to which the ledger then points for all their days.
+Arrivals come in batches, one per UTC calendar day of ``received_at``. A day's
+latest row per id is stored as that day's partition of one Parquet table, and
+the day is then added to the list of merged days. Readers take, per id, the row
+with the greatest ``(received_at, export_file)`` over the listed days, which is
+what applying the days one after another gives, since a later day's rows were
+always received later.
+
+A stop before a day is listed leaves the table as it was, and the next run
+resumes at the first day not listed. Merging a day again replaces its partition
+by an equal one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections import deque
-from concurrent.futures import ThreadPoolExecutor
-from itertools import takewhile
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.config import fresh_work_path
 from tillsight.functions import utc_date
 from tillsight.operators.dedup import latest_sale_versions
-from tillsight.schema import TXNS_COLUMNS
+from tillsight.schema import TXNS_COLUMNS, TXNS_SCHEMA
 from tillsight.sources.tables import read_txns
 
-#: Days whose rows are written at the same time; a day is small next to a cluster.
-DAYS_AT_ONCE = 8
-#: Folders that readers combine before they are worth compacting.
-COMPACT_FROM = 100
+#: The day of rows without an arrival time, which count as the oldest.
+UNKNOWN_DAY = "0000-00-00"
+
+
+def with_arrival_day(arrivals: DataFrame) -> DataFrame:
+    """Append ``arrival_day``, the UTC day of ``received_at`` as text."""
+    day = F.date_format(utc_date("received_at"), "yyyy-MM-dd")
+    return arrivals.withColumn("arrival_day", F.coalesce(day, F.lit(UNKNOWN_DAY)))
 
 
-def _folders(spark: SparkSession, target: str) -> dict:
-    """The committed folder of each merged arrival day (bounded by the calendar)."""
+def merged_days(spark: SparkSession, target: str) -> list[str]:
+    """Arrival days already merged, in order (bounded by the calendar)."""
     try:
-        entries = spark.read.schema("day date, folder string, committed_at timestamp").parquet(f"{target}/_ledger")
-        newest = entries.groupBy("day").agg(F.max_by("folder", F.struct("committed_at", "folder")).alias("folder"))
-        return {row["day"]: row["folder"] for row in newest.collect()}
+        listed = spark.read.schema("day string").parquet(f"{target}/merged_days").distinct().collect()
     except AnalysisException:
-        return {}
+        return []
+    return sorted(row["day"] for row in listed)
 
 
-def _commit(spark: SparkSession, target: str, folders: dict) -> None:
-    entries = spark.createDataFrame(list(folders.items()), "day date, folder string")
-    entries.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{target}/_ledger")
+def pending_days(spark: SparkSession, target: str, arrivals: DataFrame) -> list[str]:
+    """Arrival days present in ``arrivals`` that aren't merged yet, in order."""
+    days = {row["arrival_day"] for row in with_arrival_day(arrivals).select("arrival_day").distinct().collect()}
+    return sorted(days - set(merged_days(spark, target)))
 
 
-def _write_folder(target: str, rows: DataFrame) -> str:
-    folder = f"v-{uuid.uuid4().hex[:16]}"
-    latest_sale_versions(rows.select(*TXNS_COLUMNS)).write.parquet(f"{target}/versions/{folder}")
-    return folder
+def merge_days(spark: SparkSession, target: str, arrivals: DataFrame, days: list[str]) -> None:
+    """Upsert the arrivals of ``days`` into the table at ``target``, which is created when absent.
 
-
-def _order(day: dt.date | None) -> dt.date:
-    """Rows without an arrival time count as the oldest."""
-    return day or dt.date.min
+    One job writes all their partitions; a busy day is split over several tasks.
+    """
+    rows = with_arrival_day(arrivals).where(F.col("arrival_day").isin(days))
+    latest = latest_sale_versions(rows, within=["arrival_day"])
+    (
+        latest.hint("rebalance", "arrival_day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("arrival_day")
+        .parquet(f"{target}/sales")
+    )
+    listed = spark.createDataFrame([(day,) for day in days], "day string")
+    listed.coalesce(1).write.mode("append").parquet(f"{target}/merged_days")
 
 
-def merged_days(spark: SparkSession, target: str) -> list:
-    """Arrival days already merged, in order."""
-    return sorted(_folders(spark, target), key=_order)
+def merge_pending_days(spark: SparkSession, target: str, arrivals: DataFrame) -> int:
+    """Merge every pending arrival day and return their number."""
+    todo = pending_days(spark, target, arrivals)
+    if todo:
+        merge_days(spark, target, arrivals, todo)
+    return len(todo)
 
 
 def read_upsert_table(spark: SparkSession, target: str) -> DataFrame:
     """The current contents of the keyed table (created by its first merge)."""
-    folders = sorted(set(_folders(spark, target).values()))
-    if not folders:
+    days = merged_days(spark, target)
+    if not days:
         raise FileNotFoundError(f"no merged day under {target}")
-    paths = [f"{target}/versions/{folder}" for folder in folders]
-    rows = spark.read.schema(spark.read.parquet(paths[0]).schema).parquet(*paths)
-    return rows if len(paths) == 1 else latest_sale_versions(rows)
-
-
-def arrivals_of(arrivals: DataFrame, day: dt.date | None) -> DataFrame:
-    """The rows received on a UTC day, by a range that prunes the scan."""
-    received = F.col("received_at")
-    if day is None:
-        return arrivals.where(received.isNull())
-    start = (day - dt.date(1970, 1, 1)).days * 86400
-    return arrivals.where((received >= F.timestamp_seconds(F.lit(start))) & (received < F.timestamp_seconds(F.lit(start + 86400))))
-
-
-def merge_day(spark: SparkSession, target: str, arrivals: DataFrame, day: dt.date | None) -> None:
-    """Upsert the arrivals of one day into the table at ``target``, which is created when absent."""
-    _commit(spark, target, {day: _write_folder(target, arrivals_of(arrivals, day))})
-
-
-def pending_days(spark: SparkSession, target: str, arrivals: DataFrame) -> list:
-    """Arrival days present in ``arrivals`` that the ledger does not list yet, in order."""
-    done = set(merged_days(spark, target))
-    # one row per calendar day, computed by a distributed distinct
-    days = arrivals.select(utc_date("received_at").alias("day")).distinct().collect()
-    return sorted((row["day"] for row in days if row["day"] not in done), key=_order)
-
-
-def compact(spark: SparkSession, target: str) -> None:
-    """Combine all committed folders into one; the table's contents stay the same."""
-    folder = _write_folder(target, read_upsert_table(spark, target))
-    _commit(spark, target, dict.fromkeys(merged_days(spark, target), folder))
-
-
-def merge_pending_days(spark: SparkSession, target: str, arrivals: DataFrame) -> int:
-    """Merge every pending arrival day and return their number.
-
-    Each day is a merge of its own. Some days are written at the same time, but
-    they are committed in order, each as soon as it and all days before it are
-    written, so a stop loses only the days being written.
-    """
-    todo = pending_days(spark, target, arrivals)
-    pool = ThreadPoolExecutor(DAYS_AT_ONCE)
-    try:
-        writes = deque((day, pool.submit(_write_folder, target, arrivals_of(arrivals, day))) for day in todo)
-        while writes:
-            writes[0][1].result()
-            written = list(takewhile(lambda write: write[1].done() and not write[1].exception(), writes))
-            _commit(spark, target, {day: write.result() for day, write in written})
-            for _ in written:
-                writes.popleft()
-    finally:
-        pool.shutdown(cancel_futures=True)
-    if len(set(_folders(spark, target).values())) >= COMPACT_FROM:
-        compact(spark, target)
-    return len(todo)
+    # declared, since inference would read the days as dates
+    schema = T.StructType([*TXNS_SCHEMA.fields, T.StructField("arrival_day", T.StringType())])
+    stored = spark.read.schema(schema).parquet(f"{target}/sales")
+    return latest_sale_versions(stored.where(F.col("arrival_day").isin(days)).select(*TXNS_COLUMNS))
 
 
 def sales_upsert_merge_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

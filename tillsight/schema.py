@@ -20,6 +20,9 @@ LOAD_COLUMNS = ("export_file", "received_at")
 
 TXNS_COLUMNS = SALE_COLUMNS + LOAD_COLUMNS
 
+# The account on which sales to shoppers without a card are booked.
+WALK_IN = "C0000000000"
+
 # Unit price as exported: cents, up to ten integer digits.
 PRICE = T.DecimalType(12, 2)
 # quantity (int, at most 10 digits) times PRICE: exact, can never overflow.

@@ -59,3 +59,20 @@ def read_sales_by_month(spark: SparkSession, path: str, schema: T.StructType, mo
     if months is not None:
         df = df.filter(F.col("month").isin(list(months)))
     return df
+
+
+def write_sales_by_customer(df: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Store sales rows as ``table`` in ``buckets`` buckets of ``customer_id``, replacing its earlier contents.
+
+    Totals per customer then read each bucket in place, without a shuffle. Rows
+    are rebalanced by customer before the write, which keeps files few; adaptive
+    execution splits the part of a very busy account over several tasks, each
+    of which adds a file to that account's bucket.
+    """
+    (
+        df.hint("rebalance", buckets, "customer_id")
+        .write.mode("overwrite")
+        .option("path", path)
+        .bucketBy(buckets, "customer_id")
+        .saveAsTable(table)
+    )

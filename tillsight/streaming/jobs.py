@@ -11,6 +11,8 @@
 * :func:`start_hourly_revenue` aggregates hourly windows of sale time with a
   watermark: a window is emitted once it can't change any more, and rows
   received later than the lateness bound after their window's end are dropped.
+* :func:`start_reexport_removal` appends each sale once, though it may be
+  exported again, and forgets a sale once a bound has passed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillsight.functions import line_total, money_sum, parse_sale_time, utc_date
 from tillsight.operators.cleaning import clean_sales
 from tillsight.operators.payments import payment_mode_usage
-from tillsight.schema import TXNS_SCHEMA
+from tillsight.schema import SALE_COLUMNS, TXNS_SCHEMA
 
 
 def sale_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -145,6 +147,30 @@ def start_hourly_revenue(
     return _trigger(writer, once).start(table)
 
 
+def reexport_removal_stream(stream: DataFrame, bound: str = "30 days") -> DataFrame:
+    """The rows of ``stream`` without those exported again within ``bound`` of the one kept.
+
+    Rows are the same sale if their nine sale columns are equal, nulls included; a
+    restated sale is another one. The watermark on ``received_at`` bounds the
+    state: a sale is forgotten when rows received ``bound`` after its time limit
+    have been seen. Rows must reach the stream at most ``bound`` out of order.
+    """
+    return stream.withWatermark("received_at", bound).dropDuplicatesWithinWatermark(list(SALE_COLUMNS))
+
+
+def start_reexport_removal(
+    stream: DataFrame, table: str, checkpoint: str, bound: str = "30 days", once: bool = True
+) -> StreamingQuery:
+    """Append each sale to the Parquet table at ``table``, without re-exports within ``bound``."""
+    writer = (
+        reexport_removal_stream(stream, bound)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, once).start(table)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input and stop; re-raise its failure."""
     query.awaitTermination()
