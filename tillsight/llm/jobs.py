@@ -19,8 +19,10 @@ from tillsight.llm import (
     near_copies,
     packing,
     repeated_passages,
+    token_alignment,
     toxicity,
     vector_search,
+    window_packing,
     word_pieces,
 )
 from tillsight.llm.texts import read_documents
@@ -96,3 +98,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in training sequences of 1024 tokens: where each piece lies."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
+def windowed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of 4096 tokens, packed on the fly."""
+    docs = read_documents(spark, data_dir)
+    return window_packing.pack_into_windows(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    files = [tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokenizers(read_documents(spark, data_dir), *files)

@@ -24,6 +24,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillsight.llm.texts import list_column, stored, text_values
 
@@ -60,6 +61,27 @@ def byte_bpe_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=4)
+def _library_tokenizer(tokenizer_json: str, plain: bool) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(tokenizer_json)
+    tokenizer.encode_special_tokens = plain
+    return tokenizer
+
+
+def byte_bpe_ids(tokenizer_json: str, text: str, plain: bool = False) -> np.ndarray:
+    """A text's token ids; with ``plain``, the names of special tokens are ordinary text.
+
+    Texts that are too much for the fast encoder, such as a million spaces in a
+    row, are left to the tokenizers library.
+    """
+    try:
+        allowed = set() if plain else "all"
+        return byte_bpe_encoding(tokenizer_json).encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+    except ValueError:
+        found = _library_tokenizer(tokenizer_json, plain).encode(text, add_special_tokens=False)
+        return np.array(found.ids, np.uint32)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_json: str, capacity: int = 1024, end_id: int = 2, text_column: str = "text"
 ) -> DataFrame:
@@ -75,10 +97,9 @@ def token_pieces(
 
     @F.arrow_udf(piece_type)
     def pieces_of(texts: pa.Array) -> pa.Array:
-        encoding = byte_bpe_encoding(tokenizer_json)
         starts, lengths, sums, counts = [], [], [], []
         for text in text_values(texts):
-            ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(byte_bpe_ids(tokenizer_json, text), end_id).astype("<u4")
             first = len(ids) % capacity or capacity
             edges = [0, *range(first, len(ids) + 1, capacity)]
             for start, end in zip(edges, edges[1:]):

@@ -64,7 +64,7 @@ class WordEncoder:
                 parts.append(text.replace("\n", " ").split(" "))
             if len(self.known) > WORDS_KEPT:
                 self.known = {"": b""}
-            new = set().union(*parts) - self.known.keys()
+            new = {word for word in set().union(*parts) if word not in self.known}
             signed = {word for word in new if _WORD_AND_SIGN(word)}
             self._learn({word[:-1] for word in signed} | {word[-1] for word in signed} | (new - signed))
             for word in signed:
