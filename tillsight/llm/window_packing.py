@@ -34,6 +34,7 @@ OPEN_WINDOWS = 16
 WORDS_KEPT, TEXTS_AT_ONCE = 500_000, 500
 
 _BEYOND_LATIN = re.compile("[̀-\U0010ffff]").search
+_LETTERS = re.compile("[a-zà-öø-ÿ]+").fullmatch
 _WORD_AND_SIGN = re.compile("[^ ]*[0-9A-Za-zà-öø-ÿ][.,:;!?]").fullmatch
 
 
@@ -42,15 +43,26 @@ class WordEncoder:
 
     White space always ends a token there, so a text's ids are those of its
     words one after another, and each distinct word is encoded once. A sign at
-    the end of a word is a token of its own.
+    the end of a word is a token of its own. Words of letters go to the
+    tokenizer many at a time: the last token of each is marked as a word's end.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_json)
         self.known: dict[str, bytes] = {"": b""}
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([name is not None and name.endswith("</w>") for name in names])
 
     def _learn(self, words: Iterable[str]) -> None:
         words = [word for word in words if word not in self.known]
+        plain = [word for word in words if _LETTERS(word)]
+        [found] = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            encoded = ids.tobytes()
+            self.known.update((word, encoded[start:end]) for word, start, end in zip(plain, [0, *ends], ends))
+            words = [word for word in words if word not in self.known]
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
 
