@@ -150,3 +150,31 @@ def test_a_repeated_answer_is_linked_by_time_and_by_deeper_quotes(spark):
     finally:
         spark.conf.unset(merging)
     assert {row.message_id: row.answers for row in found} == expected
+
+
+def test_disguised_and_inflected_insults_count_as_toxic():
+    rng = random.Random(8)
+    syllables = "ka lo mi ter san ve ru pol den ist or an the gra fu nel".split()
+    made_up = ["blorgu", "snidget", "vrakel"]  # invented insults, which take any ending
+
+    def prose(n):
+        return ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(n)]
+
+    def text(change):
+        words = prose(rng.randint(20, 300))
+        for stem in rng.choices(made_up, k=3) if change else []:
+            words.insert(rng.randint(0, len(words)), change(stem + rng.choice(syllables)))
+        return " ".join(words)
+
+    train = [(text((lambda w: w) if i % 4 == 0 else None), int(i % 4 == 0)) for i in range(1200)]
+    model = toxicity.train(train)
+    disguises = {
+        "plain": lambda w: w,
+        "spaced": " ".join,
+        "signs": ".".join,
+        "doubled": lambda w: w[:3] + w[2:],
+        "put in": lambda w: w[:3] + "x" + w[3:],
+    }
+    for name, change in disguises.items():
+        assert np.mean(model.scores([text(change) for _ in range(200)]) >= 0.7) >= 0.9, name
+    assert np.mean(model.scores([text(None) for _ in range(400)]) >= 0.7) <= 0.02

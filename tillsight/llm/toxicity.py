@@ -1,24 +1,24 @@
 """Toxicity scores by a support vector machine with a subsequence string kernel.
 
-Two words are alike if they share subsequences of three letters, each gap
-costing a factor; so an insult is still recognised with letters inserted, left
-out or spaced apart. The kernel is used through landmarks (the Nyström method):
-words from the training sentences span the space in which the machine is
-trained. Its decision is a weighted sum of kernels with landmarks, which is
-linear in the subsequences of a word, so the sum is folded into one weight per
-subsequence and whole texts are scored by array look-ups.
-
-Training uses a bounded sample of labelled texts. A text's label holds for its
-sentences, but only the words that set toxic sentences apart are taken as
-examples of insults: those met in many different contexts there and hardly ever
-in clean ones. A small logistic model then turns the strongest words of a text
-into its score.
+Two words are alike if they share subsequences of four letters, where a word's
+edges count as letters and each gap costs a factor; so an insult is still
+recognised with letters put in, doubled or spaced apart. The kernel is used
+through landmarks (the Nyström method): insults and the ordinary words most like
+them span the space in which the machine is trained. Its decision is a weighted
+sum of kernels with landmarks, which is linear in the subsequences of a word, so
+the sum is folded into weights of subsequences, and whole texts are scored by
+array look-ups.
+
+Training uses a bounded sample of labelled texts. Only words whose beginnings set
+toxic texts apart are taken as examples of insults, as they are and in disguise.
+A small logistic model then turns the strongest words of a text into its score.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +30,22 @@ from tillsight.llm.texts import text_values
 
 #: Labelled texts used of each class; the sample is collected by the driver, which trains.
 TEXTS_PER_CLASS = 3000
-LANDMARKS = 256
+LANDMARKS = 512
+#: How often the machine is fitted again with the ordinary words that it took for insults.
+HARDER_PASSES = 2
 #: Of the machine's weights against its errors.
-PENALTY = 100.0
-#: Subsequences may skip up to this many letters less one at each of their two gaps, each at this factor.
-REACH, DECAY = 3, 0.5
-#: Letters are numbered below this; those beyond a to z share the upper numbers.
+PENALTY = 10.0
+#: Subsequences may skip up to this many letters less one at each of their gaps, each at this factor.
+REACH, DECAY = 2, 0.7
+#: Letters are numbered below this; those beyond a to z share the upper numbers, and the last is a word's edge.
 LETTERS = 64
+EDGE = LETTERS - 1
+#: Subsequences share this many weights by a hash.
+SLOTS = 1 << 21
+#: Lengths at which the beginnings of words are compared.
+BEGINNINGS = range(3, 8)
+#: Texts of more words than this count less when telling words are looked for.
+USUAL_WORDS = 200
 #: Texts are scored in blocks of about this many characters.
 BLOCK_CHARACTERS = 200_000
 
@@ -51,12 +60,15 @@ def _letter_numbers() -> np.ndarray:
         elif "a" <= character <= "z":
             numbers[code] = 1 + code - ord("a")
         elif character.isalnum():
-            numbers[code] = 27 + code % (LETTERS - 27)
+            numbers[code] = 27 + code % (EDGE - 27)
     return numbers
 
 
 NUMBERS = _letter_numbers()
-GAPS = [(a, b) for a in range(1, REACH + 1) for b in range(1, REACH + 1)]
+GAPS = list(itertools.product(range(1, REACH + 1), repeat=3))
+
+
+find_words = re.compile(r"\w+").findall
 
 
 @dataclass
@@ -71,19 +83,23 @@ class Words:
     def lengths(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.letters))
 
-    def triples(self):
-        """For each pair of gaps: the word and the number of every subsequence with them, and their factor."""
+    def subsequences(self):
+        """For each choice of gaps: the word and the slot of every subsequence with them, and their factor."""
         word = np.repeat(np.arange(len(self.starts), dtype=np.int32), self.lengths)
-        for a, b in GAPS:
-            n = len(word) - a - b
+        letters = self.letters.astype(np.uint32)
+        for a, b, c in GAPS:
+            n = len(word) - a - b - c
             if n > 0:
-                inside = np.flatnonzero(word[:n] == word[a + b :])
-                code = self.letters[inside].astype(np.int32) * LETTERS + self.letters[inside + a]
-                yield word[inside], code * LETTERS + self.letters[inside + a + b], DECAY ** (a + b - 2)
+                inside = np.flatnonzero(word[:n] == word[a + b + c :])
+                code = letters[inside]
+                for step in (a, a + b, a + b + c):
+                    code = code * np.uint32(LETTERS) + letters[inside + step]
+                slot = (code * np.uint32(2654435769)) >> np.uint32(32 - SLOTS.bit_length() + 1)
+                yield word[inside], slot.astype(np.int32), DECAY ** (a + b + c - 3)
 
     def norms(self) -> np.ndarray:
         """The kernel's norm of a word of each length without repeated subsequences."""
-        squares = sum(np.maximum(self.lengths - a - b, 0) * DECAY ** (2 * (a + b - 2)) for a, b in GAPS)
+        squares = sum(np.maximum(self.lengths - sum(gaps), 0) * DECAY ** (2 * (sum(gaps) - 3)) for gaps in GAPS)
         return np.sqrt(np.maximum(squares, 1))
 
 
@@ -91,7 +107,7 @@ def read_words(texts: list[str]) -> Words:
     """The texts' words in lower case without signs; single letters in a row form one word."""
     joined = "\n".join(texts).lower()
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    numbers = np.where(codes < len(NUMBERS), NUMBERS[np.minimum(codes, len(NUMBERS) - 1)], 27 + codes % (LETTERS - 27))
+    numbers = np.where(codes < len(NUMBERS), NUMBERS[np.minimum(codes, len(NUMBERS) - 1)], 27 + codes % (EDGE - 27))
     text_ends = np.cumsum([len(text.lower()) + 1 for text in texts])
     keep = numbers >= 0
     at, numbers = np.flatnonzero(keep), numbers[keep].astype(np.uint8)
@@ -103,7 +119,10 @@ def read_words(texts: list[str]) -> Words:
     starts = np.cumsum(is_letter)[starts] - 1 if len(starts) else starts
     single = np.diff(starts, append=len(letters)) == 1
     follows = np.concatenate([[False], single[1:] & single[:-1] & (text[1:] == text[:-1])]) if len(starts) else single
-    return Words(letters, starts[~follows], text[~follows])
+    starts, text = starts[~follows], text[~follows]
+    # an edge before and after each word; the first one inserted would end a word that isn't there
+    marked = np.append(np.insert(letters, np.repeat(starts, 2), EDGE), np.uint8(EDGE))[1:]
+    return Words(marked[: len(marked) if len(starts) else 0], starts + 2 * np.arange(len(starts)), text)
 
 
 @dataclass
@@ -116,8 +135,8 @@ class ToxicityModel:
 
     def decisions(self, words: Words) -> np.ndarray:
         sums = np.zeros(len(words.starts))
-        for word, triple, factor in words.triples():
-            sums += factor * np.bincount(word, self.weights[triple], len(sums))
+        for word, slot, factor in words.subsequences():
+            sums += factor * np.bincount(word, self.weights[slot], len(sums))
         return sums / words.norms() + self.bias
 
     def features(self, texts: list[str]) -> np.ndarray:
@@ -149,16 +168,16 @@ class ToxicityModel:
 
 def _kernel(words: Words, landmarks: Words) -> np.ndarray:
     """Kernels of each word with each landmark."""
-    parts = list(landmarks.triples())
-    used = np.unique(np.concatenate([triple for _, triple, _ in parts]))
+    parts = list(landmarks.subsequences())
+    used = np.unique(np.concatenate([slot for _, slot, _ in parts]))
     basis = np.zeros((len(landmarks.starts), len(used)), np.float32)
-    for word, triple, factor in parts:
-        np.add.at(basis, (word, np.searchsorted(used, triple)), factor)
+    for word, slot, factor in parts:
+        np.add.at(basis, (word, np.searchsorted(used, slot)), factor)
     basis /= landmarks.norms()[:, None]
     out = np.zeros((len(words.starts), len(landmarks.starts)), np.float32)
-    for word, triple, factor in words.triples():
-        at = np.minimum(np.searchsorted(used, triple), len(used) - 1)
-        hit = used[at] == triple
+    for word, slot, factor in words.subsequences():
+        at = np.minimum(np.searchsorted(used, slot), len(used) - 1)
+        hit = used[at] == slot
         order = word[hit]
         for block in range(0, len(order), 10_000):
             rows = order[block : block + 10_000]
@@ -168,10 +187,10 @@ def _kernel(words: Words, landmarks: Words) -> np.ndarray:
 
 def _fold(coefficients: np.ndarray, landmarks: Words) -> np.ndarray:
     """The weight of each subsequence in a weighted sum of kernels with landmarks."""
-    weights = np.zeros(LETTERS**3)
+    weights = np.zeros(SLOTS)
     scaled = coefficients / landmarks.norms()
-    for word, triple, factor in landmarks.triples():
-        np.add.at(weights, triple, factor * scaled[word])
+    for word, slot, factor in landmarks.subsequences():
+        np.add.at(weights, slot, factor * scaled[word])
     return weights
 
 
@@ -208,69 +227,99 @@ def _logistic(weights: np.ndarray):
     return step
 
 
-def telling_words(sentences: list[tuple[str, int]], least_contexts: int = 3) -> tuple[dict, dict]:
-    """Words that set toxic sentences apart with their contexts there, and those of clean sentences; most first.
+def telling_beginnings(texts: list[tuple[str, int]], ratio: float = 5.0) -> set[str]:
+    """Beginnings of words that set toxic texts apart.
 
-    A word counts once for each word before it, so that copies of a text don't
-    make its words telling.
+    Insults take many endings, each of them rare, so texts are counted by the
+    beginnings of their words. A long text has many by chance and counts less. A
+    beginning is telling if it is surely ``ratio`` times as frequent in toxic texts
+    as in clean ones: its number less twice the error of such a count.
     """
-    words = re.compile(r"\w+").findall
-    counts: tuple[Counter, Counter] = (Counter(), Counter())
-    for sentence, toxic in sentences:
-        counts[toxic].update(words(sentence.lower()))
-    clean, toxic_counts = counts
-    share = toxic_counts.total() / max(1, clean.total())
-    candidates = {w for w, n in toxic_counts.items() if len(w) > 2 and n >= max(least_contexts, 4 * share * clean[w])}
-    contexts: tuple[dict, dict] = (defaultdict(set), defaultdict(set))
-    for sentence, toxic in sentences:
-        before = ""
-        for word in words(sentence.lower()):
-            if word in candidates:
-                contexts[toxic][word].add(hash(before))
-            before = word
-    telling = {}
-    for word, seen in contexts[1].items():
-        if len(seen) >= max(least_contexts, 8 * share * len(contexts[0].get(word, ()))):
-            telling[word] = len(seen)
-    plain = {word: n for word, n in clean.items() if word not in telling}
-    return tuple(dict(sorted(x.items(), key=lambda item: (-item[1], item[0]))) for x in (telling, plain))
+    found: tuple[Counter, Counter] = (Counter(), Counter())
+    size = [0.0, 0.0]
+    for text, toxic in texts:
+        words = find_words(text.lower())
+        weight = min(1.0, USUAL_WORDS / max(1, len(words)))
+        size[toxic] += weight
+        for start in {word[:n] for word in words for n in BEGINNINGS if n <= len(word)}:
+            found[toxic][start] += weight
+    share = size[1] / max(1e-9, size[0])
+    return {start for start, n in found[1].items() if n - 2 * n**0.5 > ratio * share * (found[0][start] + 0.5)}
 
 
-def train(texts: list[tuple[str, int]], seed: int = 7) -> ToxicityModel:
-    """A model from texts labelled 1 for toxic, else 0. Without both classes every score is the share of toxic texts."""
-    labels = np.array([toxic for _, toxic in texts], float)
-    prior = (labels.sum() + 0.5) / (len(labels) + 1)
-    constant = np.array([np.log(prior / (1 - prior)), 0, 0, 0])
-    # words and texts are learned from different texts, or words seen in training would look too well told apart
-    half = np.random.default_rng(seed).permutation(len(texts)) < len(texts) // 2
-    parts = (re.split(r"[.!?\n]+\s*", text) if first else [] for (text, _), first in zip(texts, half))
-    sentences = [(part, toxic) for found, (_, toxic) in zip(parts, texts) for part in found if part]
-    insults, plain = telling_words(sentences)
-    del sentences
-    if not insults or not plain:
-        return ToxicityModel(np.zeros(LETTERS**3), -1.0, constant)
-    random = np.random.default_rng(seed)
-    contexts = insults | plain
-    insults, plain = list(insults)[:2000], list(plain)
-    sampled = [plain[i] for i in random.permutation(len(plain))[:10_000]]
-    others = list(dict.fromkeys(plain[:5000] + sampled))
-    chosen = insults[: LANDMARKS * 2 // 3]
-    chosen += [others[i] for i in random.permutation(len(others))[: LANDMARKS - len(chosen)]]
-    landmarks = read_words([w for w in chosen])
-    examples = read_words(insults + others)
-    y = np.where(examples.text < len(insults), 1.0, -1.0)
+def is_telling(word: str, beginnings: set[str]) -> bool:
+    return any(word[:n] in beginnings for n in BEGINNINGS if n <= len(word))
+
 
+def disguised(word: str, random: np.random.Generator) -> list[str]:
+    """``word`` with a letter put in at a few places, and with one doubled."""
+    places = random.permutation(np.arange(1, len(word)))[:4]
+    put_in = [word[:i] + chr(97 + random.integers(26)) + word[i:] for i in places]
+    return [*put_in, word[: places[0]] + word[places[0] - 1 :]]
+
+
+def _fit_words(insults: dict[str, float], others: dict[str, float], landmarks: Words) -> tuple[np.ndarray, float]:
+    """The machine's weight of each subsequence and its bias, from words and what they count."""
+    examples = read_words([*insults, *others])
+    y = np.where(examples.text < len(insults), 1.0, -1.0)
     values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(float))
     strong = values > 1e-3 * values.max()
     project = vectors[:, strong] / np.sqrt(values[strong])
     x = np.column_stack([_kernel(examples, landmarks) @ project, np.ones(len(y))]).astype(np.float32)
-    balance = np.sqrt([contexts[word] for word in insults + others])[examples.text]
+    balance = np.sqrt([*insults.values(), *others.values()])[examples.text]
     balance[y > 0] *= balance[y < 0].sum() / balance[y > 0].sum()
     solution = _newton(x, y, _squared_hinge(balance), penalty=PENALTY)
-    model = ToxicityModel(_fold(project @ solution[:-1], landmarks), float(solution[-1]), constant)
+    return _fold(project @ solution[:-1], landmarks), float(solution[-1])
 
-    texts, labels = [text for text, first in zip(texts, half) if not first], labels[~half]
-    features = np.concatenate([model.features([text]) for text, _ in texts])
+
+def train(texts: list[tuple[str, int]], seed: int = 7) -> ToxicityModel:
+    """A model from texts labelled 1 for toxic, else 0. Without both classes every score is the share of toxic texts."""
+    labels = np.array([toxic for _, toxic in texts], float)
+    prior = (labels.sum() + 0.5) / (len(labels) + 1)
+    constant = np.array([np.log(prior / (1 - prior)), 0, 0, 0])
+    random = np.random.default_rng(seed)
+    # words and texts are learned from different texts, or words seen in training would look too well told apart
+    half = random.permutation(len(texts)) < len(texts) * 2 // 3
+    first = [text for text, chosen in zip(texts, half) if chosen]
+    beginnings = telling_beginnings(first)
+    found: tuple[Counter, Counter] = (Counter(), Counter())
+    for text, toxic in first:
+        found[toxic].update({word for word in find_words(text.lower()) if len(word) > 2})
+    # clean texts may hold words that begin like insults, in another language for one; these stay ordinary words
+    share = sum(toxic for _, toxic in first) / max(1, sum(not toxic for _, toxic in first))
+    insults = {w: n for w, n in found[1].items() if is_telling(w, beginnings) and n > 4 * share * found[0][w]}
+    plain = {w: n for w, n in found[0].items() if w not in insults}
+    if not insults or not plain:
+        return ToxicityModel(np.zeros(SLOTS), -1.0, constant)
+    insults = dict(sorted(insults.items(), key=lambda item: (-item[1], item[0]))[:1500])
+    hidden = {form: n / 2 for word, n in insults.items() for form in disguised(word, random) if form not in plain}
+    plain_words = sorted(plain, key=lambda word: (-plain[word], word))
+    others = dict.fromkeys(plain_words[:4000] + [plain_words[i] for i in random.permutation(len(plain_words))[:4000]])
+    others = {word: plain[word] for word in others}
+
+    def fit(hardest: list[str]) -> ToxicityModel:
+        """The machine on landmarks of which half are insults and half the plain words that matter most."""
+        chosen = list(insults)[: LANDMARKS // 2]
+        landmarks = read_words(chosen + hardest[: LANDMARKS - len(chosen)])
+        return ToxicityModel(*_fit_words(insults | hidden, others, landmarks), constant)
+
+    model = fit(plain_words)
+    for _ in range(HARDER_PASSES):
+        # ordinary words with the same parts as insults are the hardest to tell, above all the frequent ones
+        found = read_words(plain_words)
+        harm = np.maximum(model.decisions(found) + 1, 0) * np.sqrt([plain[plain_words[i]] for i in found.text])
+        likeliest = [plain_words[i] for i in found.text[np.argsort(-harm, kind="stable")[:2000]]]
+        others |= {word: plain[word] for word in likeliest}
+        model = fit(likeliest)
+
+    def disguise(text: str) -> str:
+        return re.sub(r"\w+", lambda m: disguised(m[0], random)[0] if is_telling(m[0].lower(), beginnings) else m[0], text)
+
+    # each toxic text is learned as it is and with its insults in disguise
+    second = [text for text, chosen in zip(texts, half) if not chosen]
+    second += [(disguise(text), 1) for text, toxic in second if toxic]
+    labels = np.array([toxic for _, toxic in second], float)
+    features = np.concatenate([model.features([text]) for text, _ in second])
     balance = np.where(labels > 0, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
     used = list(range(features.shape[1]))
     while True:
