@@ -47,6 +47,13 @@ def test_the_future_changes_no_result(spark, sf_small):
         assert normalise(model(sales).collect()) == normalise(model(past).collect())
 
 
+def test_scores_after_an_observed_write(spark, sf_small, scratch):
+    from tillsight.plans import ingest
+
+    ingest.ingest_sales_exports_job(spark, sf_small, f"{scratch}/observed")
+    assert outlook.customer_repurchase_scores(_dated(spark, sf_small)).where("score BETWEEN 0 AND 1").count() > 0
+
+
 def test_short_histories(spark, sf_small):
     sales = _dated(spark, sf_small)
     new = sales.where("day BETWEEN '2024-11-20' AND '2024-11-30'")

@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,16 +73,13 @@ def customer_repurchase_scores(
     past, now = rows.where(F.col("cut") < F.lit(as_of)), rows.where(F.col("cut") == F.lit(as_of))
     if past.isEmpty():
         return now.select("customer_id", "last_purchase", F.lit(0.5).alias("score"))
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-3),
-        ]
-    ).fit(past)
-    chance = vector_to_array("probability")
-    # with a single class in the past, the model may know that class only
-    score = F.when(F.size(chance) > 1, F.try_element_at(chance, F.lit(2))).otherwise(F.lit(0.0))
-    return model.transform(now).select("customer_id", "last_purchase", score.alias("score"))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(past)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-3).fit(vectors)
+    # the model's formula as a plain expression; with a single outcome in the past, its intercept is infinite
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(features, model.coefficients):
+        margin += F.col(name) * float(weight)
+    return now.select("customer_id", "last_purchase", (1 / (1 + F.exp(-margin))).alias("score"))
 
 
 #: Units of one sale day count up to this much in the steadier of the two histories.
