@@ -123,3 +123,12 @@ def test_numbers_and_texts_without_spaces_count_all_their_pieces(spark, tokenize
     assert rows["2024"].n_tokens == 5
     assert [rows[x].n_tokens for x in samples[:4]] == [len(library.encode(x)) for x in samples[:4]]
     assert all(row.n_unknown_words == 0 and row.n_tokens > 1 for row in rows.values())
+
+
+def test_very_long_white_space_has_the_librarys_ids(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    for space in " \n":
+        words = "a" + space * 1_000_000 + "b <|endoftext|>"
+        assert packing.byte_bpe_ids(path, words).tolist() == tokenizer.encode(words, add_special_tokens=False).ids
+    assert len(packing.byte_bpe_ids(path, "<|endoftext|>", plain=True)) > 1
