@@ -117,22 +117,27 @@ def drop_repeated_passages(
             counts.append(len(units))
         return list_column(values, counts, pa.int64())
 
-    keyed = docs.withColumn("_key", document_key(id_column, text_column))
-    hashed = keyed.select("_key", digests(F.col(text_column)).alias("digests"))
+    # the input row travels in one column, so that its names can't clash with those used here
+    keyed = docs.select(F.struct("*").alias("row"), document_key(id_column, text_column).alias("key"))
+    # stored before the sort, which reads its input twice
+    hashed = stored(keyed.select("key", digests(F.col(f"row.`{text_column}`")).alias("digests")))
     # sorted by rank, so that the number given to each row ranks it too
-    ranked = stored(hashed.orderBy("_key")).withColumn("rank", F.monotonically_increasing_id())
+    ranked = stored(hashed.orderBy("key")).withColumn("rank", F.monotonically_increasing_id())
     units = ranked.select("rank", F.posexplode("digests").alias("unit", "digest")).where("digest is not null")
     first = units.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
-    later = units.join(first, "digest").where("rank > first").groupBy("rank").agg(F.collect_list("unit").alias("_later"))
+    later = units.join(first, "digest").where("rank > first").groupBy("rank").agg(F.collect_list("unit").alias("later"))
     # equal rows have the same units; the first of them knows which occurred in documents before
-    known = ranked.select("rank", "_key").join(later, "rank", "left")
-    known = known.groupBy("_key").agg(F.min_by("_later", "rank").alias("_later"))
+    repeats_itself = F.exists("digests", lambda digest: digest.isNull())
+    known = ranked.select("rank", "key", repeats_itself.alias("repeats_itself")).join(later, "rank", "left")
+    # null where nothing in the text occurred before, so that it needn't be cut into units again
+    known = known.withColumn("later", F.coalesce("later", F.when(F.col("repeats_itself"), F.array().cast("array<int>"))))
+    known = known.groupBy("key").agg(F.min_by("later", "rank").alias("later"))
 
     @F.arrow_udf("struct<text:string,spans:array<struct<start:int,end:int>>>")
     def cut(texts: pa.Array, later_units: pa.Array) -> pa.Array:
         kept, starts, ends, counts = [], [], [], []
         for text, later in zip(texts.to_pylist(), later_units.to_pylist()):
-            spans = repeated_spans(text or "", set(later or ()), min_words)
+            spans = [] if later is None else repeated_spans(text or "", set(later), min_words)
             edges = [0, *(x for span in spans for x in span), len(text or "")]
             kept.append(text and "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
             starts += [a for a, _ in spans]
@@ -143,7 +148,6 @@ def drop_repeated_passages(
             [pa.array(kept, pa.string()), list_column(flat, counts, flat.type)], ["text", "spans"]
         )
 
-    joined = keyed.drop("removed_spans").join(known, "_key", "left")
-    joined = joined.withColumn("_cut", cut(F.col(text_column), F.col("_later")))
-    columns = [F.col("_cut.text").alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns if c != "removed_spans"]
-    return joined.select(*columns, F.col("_cut.spans").alias("removed_spans"))
+    joined = keyed.join(known, "key", "left").select("row", cut(F.col(f"row.`{text_column}`"), F.col("later")).alias("cut"))
+    columns = [F.col("cut.text" if c == text_column else f"row.`{c}`").alias(c) for c in docs.columns if c != "removed_spans"]
+    return joined.select(*columns, F.col("cut.spans").alias("removed_spans"))
