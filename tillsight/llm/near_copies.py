@@ -43,7 +43,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     bands = max_distance // 2 + 1
     width = 64 // bands
     bits = (1 << ((width + 1).bit_length() - 1)) - 1
-    distinct = stored(fingerprints.select("fingerprint").where("fingerprint is not null").distinct())
+    distinct = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
+    # few bytes now, but each row becomes dozens at its anchors: a stated number of partitions isn't merged
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = stored(distinct.repartition(partitions, "fingerprint"))
     in_bands = distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
     value = F.call_function("shiftrightunsigned", F.col("fingerprint"), F.col("band") * width)
     home, visited = _anchors(bits, F.col("value"))
@@ -103,7 +106,7 @@ def drop_near_copies(
     """
     groups = near_copy_groups(docs, shingle_words, max_distance, id_column, text_column)
     order = F.struct(F.col("key.id").isNull().alias("unknown"), F.col("key").alias("key"))
-    survivors = groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.key").alias("_key"))
+    survivors = groups.groupBy("component").agg(F.min(order).alias("first")).select("first.key")
     # equal rows are combined before the shuffle that the join then uses
-    keyed = docs.withColumn("_key", document_key(id_column, text_column)).dropDuplicates(["_key"])
-    return keyed.join(survivors, "_key", "left_semi").drop("_key")
+    keyed = docs.select(F.struct("*").alias("row"), document_key(id_column, text_column).alias("key")).dropDuplicates(["key"])
+    return keyed.join(survivors, "key", "left_semi").select("row.*")
