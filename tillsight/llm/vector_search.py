@@ -182,18 +182,21 @@ def nearest_neighbours(
     cells = F.array(*[F.lit(sizes.get(n, 0) // CELL_VECTORS + 1) for n in range(lists)])
     askers = usable.where(is_query)
     asking = vectors.join(askers.select("vector").distinct(), "vector", "left_semi")
-    blocks = asking.count() // CELL_QUERIES + 1
+    probes = stored(asking.select(F.explode(lists_of("vector", F.lit(True))).alias("list"), "vector", "query"))
+    asked = {row["list"]: row["count"] for row in probes.groupBy("list").count().collect()}
+    # a list's candidates are copied to as many blocks as its own queries fill
+    blocks = F.array(*[F.lit(asked.get(n, 0) // CELL_QUERIES + 1) for n in range(lists)])
     candidates = dealt.select(
         "list",
         F.pmod(F.xxhash64("query"), F.get(cells, F.col("list"))).cast("int").alias("cell"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("list")) - 1)).alias("block"),
         F.col("vector").alias("vector"),
         "ids",
     )
-    queries = asking.select(
-        F.explode(lists_of("vector", F.lit(True))).alias("list"),
-        F.pmod(F.xxhash64("query", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
-        F.col("vector").alias("vector"),
+    queries = probes.select(
+        "list",
+        F.pmod(F.xxhash64("query", F.lit(1)), F.get(blocks, F.col("list"))).cast("int").alias("block"),
+        "vector",
         "query",
     )
     queries = queries.select("*", F.explode(F.sequence(F.lit(0), F.get(cells, F.col("list")) - 1)).alias("cell"))
