@@ -94,8 +94,10 @@ def latest_writers(keys: DataFrame) -> DataFrame:
     that a text written very often is spread over many tasks.
     """
     order = ["sent", "writes", "id"]
+    # stored before the sort, which reads its input twice
+    events = stored(keys.withColumn("writes", F.col("level") == 0))
     # at the same time quotes come first, as they can't quote what is sent just then
-    events = keys.withColumn("writes", F.col("level") == 0).orderBy("key", *order)
+    events = events.orderBy("key", *order)
     events = stored(events.withColumn("stretch", F.spark_partition_id()))
     writer = F.when(F.col("writes"), F.struct("sent", "id"))
     before = Window.partitionBy("key", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
