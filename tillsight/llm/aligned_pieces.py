@@ -187,12 +187,16 @@ def encoding_digests(docs: DataFrame, model_path: str, text_column: str = "text"
     """Add what is needed to compare an encoding of a whole corpus without storing its pieces.
 
     ``n_tokens``, ``ids_sha256`` (decimal ids joined by commas),
-    ``decoded_sha256`` (the text decoded from the ids) and ``source_bytes``,
-    the bytes that the pieces' spans cover. Null and empty texts have no ids.
+    ``decoded_sha256`` (the text decoded from the ids), ``source_bytes``, the
+    bytes that the pieces' spans cover, and ``spans_sha256``: first and end byte
+    of each piece in order, as little-endian 32-bit integers. Null and empty
+    texts have no ids.
     Input columns with these names are replaced.
     """
 
-    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string,source_bytes:bigint>")
+    names = ["n_tokens", "ids_sha256", "decoded_sha256", "source_bytes", "spans_sha256"]
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string,source_bytes:bigint,spans_sha256:string>")
     def digest(texts: pa.Array) -> pa.Array:
         encoder = load_encoder(model_path)
         rows = []
@@ -200,12 +204,11 @@ def encoding_digests(docs: DataFrame, model_path: str, text_column: str = "text"
             ids, starts, ends = encoder.encode(text)
             decoded = encoder.processor.decode(ids) if ids else ""
             sums = (hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), decoded))
-            rows.append((len(ids), *sums, int((ends - starts).sum())))
-        columns = list(zip(*rows)) or [[]] * 4
-        types = (pa.int64(), pa.string(), pa.string(), pa.int64())
-        names = ["n_tokens", "ids_sha256", "decoded_sha256", "source_bytes"]
+            spans = hashlib.sha256(np.column_stack([starts, ends]).astype("<i4").tobytes()).hexdigest()
+            rows.append((len(ids), *sums, int((ends - starts).sum()), spans))
+        columns = list(zip(*rows)) or [[]] * len(names)
+        types = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     digests = docs.withColumn("_digests", digest(F.col(text_column)))
-    names = ("n_tokens", "ids_sha256", "decoded_sha256", "source_bytes")
     return digests.withColumns({c: F.col(f"_digests.{c}") for c in names}).drop("_digests")
