@@ -1,12 +1,14 @@
 """Near copies, repeated passages and line rules against plain versions on small tables."""
 
 import random
+import re
 from collections import Counter
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import sentence, text
-from tillsight.llm import line_frequency, near_copies, repeated_passages
+from tillsight.llm import line_frequency, near_copies, packing, repeated_passages
 from tillsight.llm.components import connected_components
 from tillsight.llm.fingerprints import simhash
 
@@ -100,6 +102,46 @@ def test_passages_that_start_and_end_in_mid_sentence_are_removed(spark):
         assert removed.strip() in passage and len(removed.split()) >= 50 - 2 * repeated_passages.LONGEST_PART
 
 
+def test_removed_passages_equal_a_plain_pass_over_the_documents(spark):
+    rng = random.Random(21)
+    pool = [sentence(rng, rng.randint(2, 30)) for _ in range(60)]
+    texts = [rng.choice([" ", "\n"]).join(rng.choices(pool, k=rng.randint(0, 12))) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(docs, min_words=12).collect()}
+    seen, removed = set(), 0
+    for number, value in enumerate(texts):
+        runs = [[]]
+        for start, end, unit in repeated_passages.units_of(value):
+            if unit in seen:
+                runs[-1].append((start, end))
+            else:
+                runs.append([])
+            seen.add(unit)
+        spans = [(run[0][0], run[-1][1]) for run in runs if run]
+        spans = [(a, b) for a, b in spans if len(value[a:b].split()) >= 12]
+        removed += len(spans)
+        assert [(s.start, s.end) for s in found[number].removed_spans] == spans
+        assert found[number].text == "".join(c for i, c in enumerate(value) if not any(a <= i < b for a, b in spans))
+    assert removed > 50
+
+
+def test_columns_named_like_those_used_inside_stay(spark):
+    names = "key row others host text_hash left cut rank group size before place piece _key _row _group _host _line _lines _text_hash _frequent _later _cut"
+    values = {name: f"{name} of the input" for name in names.split()}
+    docs = spark.createDataFrame([(i, text(i), "a") for i in range(6)] + [(6, text(5), "a")], "doc_id long, text string, source string")
+    docs = docs.withColumns({name: F.lit(value) for name, value in values.items()})
+    for result in (
+        near_copies.drop_near_copies(docs),
+        repeated_passages.drop_repeated_passages(docs),
+        line_frequency.line_frequency_verdicts(docs),
+        line_frequency.apply_line_frequency_rules(docs),
+        packing.pack_pieces(docs.withColumn("length", F.lit(7)), 20),
+    ):
+        rows = result.collect()
+        assert len(rows) >= 6
+        assert all(row[name] == value for row in rows for name, value in values.items())
+
+
 def test_repeats_in_odd_documents(odd_documents, no_documents):
     result = repeated_passages.drop_repeated_passages(odd_documents)
     rows = result.collect()
@@ -123,6 +165,19 @@ def test_repeated_words_equal_a_plain_count():
         assert line_frequency.repeated_words(words) == plain_repeated_words(words)
 
 
+def test_measures_of_words_and_lines_equal_a_plain_count(spark, odd_documents):
+    rng = random.Random(8)
+    made = [("".join(rng.choices("ab#|<é\u00a0\u2028 \t\r\n\n", k=rng.randint(0, 60))),) for _ in range(300)]
+    docs = odd_documents.select("text").union(spark.createDataFrame(made, "text string"))
+    for row in line_frequency.text_measures(docs).collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
+        lines = [line for line in (row.text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert row.n_words == len(words) and row.word_chars == sum(map(len, words))
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", row.text or ""))
+        assert row.n_dup_lines == sum(count - 1 for count in Counter(lines).values())
+        assert len(words) > 5000 or row.n_repeat_words == plain_repeated_words(words)
+
+
 def test_lines_repeated_across_a_host_are_removed_and_copies_are_not(spark):
     footer = "Read more stories in our newsletter every day"
     rows = [(i, f"{text(i)}\n{footer}", "a") for i in range(40)]

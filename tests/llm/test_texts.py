@@ -152,6 +152,49 @@ def test_a_repeated_answer_is_linked_by_time_and_by_deeper_quotes(spark):
     assert {row.message_id: row.answers for row in found} == expected
 
 
+def plain_answer(message, messages):
+    """The message that ``message`` answers, by comparing its quotes with every earlier message."""
+    _, sent, passages = message
+
+    def at(parts, level):
+        return [value for n, value in parts if n == level]
+
+    for level in sorted({n for n, _ in passages if n}):
+        votes = {}
+        for quoted in at(passages, level):
+            for closeness in range(4):
+                # 1: the whole level is the same, 2: what it quotes is the same, 3: both
+                fits = [
+                    (other_sent, other)
+                    for other, other_sent, parts in messages
+                    if other_sent < sent
+                    and quoted in at(parts, 0)
+                    and (not closeness & 1 or at(parts, 0) == at(passages, level))
+                    and (not closeness & 2 or at(parts, 1) == at(passages, level + 1) != [])
+                ]
+                if fits:
+                    votes.setdefault(max(fits), []).append(closeness)
+        if votes:
+            return max((max(found), len(found), writer) for writer, found in votes.items())[2][1]
+    return None
+
+
+def test_answers_equal_a_plain_search_where_texts_recur(spark):
+    rng = random.Random(17)
+    pool = ["Yes.", "No.", "Thanks", "See you", *(sentence(rng, 6) for _ in range(12))]  # made up for the test
+    messages = []
+    for number in range(150):
+        passages = [(0, value) for value in rng.choices(pool, k=rng.randint(1, 2))]
+        if messages and rng.random() < 0.8:
+            passages += [(level + 1, value) for level, value in rng.choice(messages[-12:])[2] if level < 3]
+        messages.append((number, number // 2, passages))
+    rows = [(number, sent, "\n\n".join("> " * n + value for n, value in parts)) for number, sent, parts in messages]
+    mails = spark.createDataFrame(rows, "message_id long, sent int, body string")
+    found = {row.message_id: row.answers for row in quoted_replies.reply_conversations(mails).collect()}
+    assert found == {message[0]: plain_answer(message, messages) for message in messages}
+    assert sum(answer is not None for answer in found.values()) > 80
+
+
 def test_disguised_and_inflected_insults_count_as_toxic():
     rng = random.Random(8)
     syllables = "ka lo mi ter san ve ru pol den ist or an the gra fu nel".split()

@@ -70,6 +70,24 @@ def test_nothing_to_pack(no_documents, tokenizer_dir):
     assert packing.pack_documents(no_documents, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
 
 
+def plain_spans(library, ids, source: bytes) -> bytes:
+    """The spans of pieces laid end to end; a mark for a space may also stand for itself, or for the space put first."""
+    mark = "\N{LOWER ONE EIGHTH BLOCK}"
+    spans, at = b"", 0
+    for place, i in enumerate(ids):
+        start, piece = at, library.id_to_piece(i)
+        if place == 0:
+            piece = piece.removeprefix(mark)
+        if library.is_byte(i):
+            at += 1
+        else:
+            for character in piece:
+                written = character.encode()
+                at += 1 if character == mark and not source.startswith(written, at) else len(written)
+        spans += start.to_bytes(4, "little") + at.to_bytes(4, "little")
+    return spans
+
+
 def test_encoding_equals_the_library_and_spans_rebuild_the_text(odd_documents, no_documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, PIECES)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -83,6 +101,7 @@ def test_encoding_equals_the_library_and_spans_rebuild_the_text(odd_documents, n
         assert row["ids_sha256"] == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row["decoded_sha256"] == hashlib.sha256((library.decode(ids) if ids else "").encode()).hexdigest()
         assert row["source_bytes"] == len((row["text"] or "").encode())
+        assert row["spans_sha256"] == hashlib.sha256(plain_spans(library, ids, (row["text"] or "").encode())).hexdigest()
     assert aligned_pieces.encode_with_spans(no_documents, path).count() == 0
 
 

@@ -129,24 +129,28 @@ def line_frequency_verdicts(
     document's frequent lines. Rows with a null host form one host. Null and
     empty texts fail. Repeated rows each give a row.
     """
-    columns = [c for c in docs.columns if c != text_column]
-    measured = stored(text_measures(docs, text_column).drop(text_column))
-    frequent = frequent_lines(measured, host_column, least_documents, largest_share).withColumnsRenamed(
+    # the other columns travel in one, so that their names can't clash with those used here
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_column])
+    rows = docs.select(others.alias("others"), F.col(host_column).alias("host"), F.col(text_column).alias("text"))
+    measured = stored(text_measures(rows).drop("text"))
+    frequent = frequent_lines(measured, "host", least_documents, largest_share).withColumnsRenamed(
         {"host": "_host", "line": "_line"}
     )
     rows = measured.withColumn("_row", F.monotonically_increasing_id())
-    lines = rows.select("_row", F.col(host_column).alias("host"), F.inline("_lines"))
+    lines = rows.select("_row", "host", F.inline("_lines"))
     same = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
     # the few documents' lines that are frequent are summed before they meet the rows again
     removed = lines.join(frequent, same).groupBy("_row")
     removed = removed.agg(F.sum("words").alias("_removed"), F.collect_list("line").alias("frequent"))
-    verdicts = rows.drop("frequent").join(removed, "_row", "left")
+    verdicts = rows.join(removed, "_row", "left")
     words_left = F.col("n_words") - F.coalesce("_removed", F.lit(0))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     verdicts = verdicts.withColumns({"words_left": words_left, "base_failed": failed})
     verdicts = verdicts.withColumn("kept", ~failed & (words_left >= least_left * F.col("n_words")))
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "words_left", "frequent"]
-    columns = [F.col(f"`{c}`") for c in columns if c not in (*new, "base_failed", "kept")]
+    columns = [
+        F.col(f"others.`{c}`") for c in docs.columns if c not in (text_column, *new, "base_failed", "kept")
+    ]
     return verdicts.select(*columns, *new, "base_failed", "kept")
 
 
@@ -174,9 +178,10 @@ def apply_line_frequency_rules(
 
     See :func:`line_frequency_verdicts` for the rules.
     """
-    keyed = docs.withColumn("_key", F.struct(F.col(host_column), document_key(id_column, text_column)))
-    verdicts = line_frequency_verdicts(
-        keyed.select("_key", F.col(host_column), F.col(text_column)), host_column=host_column, text_column=text_column
-    )
-    kept = verdicts.where("kept").select("_key", F.col("frequent").alias("_frequent")).dropDuplicates(["_key"])
-    return keyed.join(kept, "_key").withColumn(text_column, without_lines(text_column, "_frequent")).select(*docs.columns)
+    host, text = F.col(f"`{host_column}`").alias("host"), F.col(f"`{text_column}`").alias("text")
+    key = F.struct(host, document_key(id_column, text_column).alias("document")).alias("key")
+    verdicts = line_frequency_verdicts(docs.select(key, host, text), host_column="host")
+    kept = verdicts.where("kept").select("key", "frequent").dropDuplicates(["key"])
+    joined = docs.select(F.struct("*").alias("row"), key).join(kept, "key")
+    joined = joined.select("row", without_lines(f"row.`{text_column}`", "frequent").alias("left"))
+    return joined.select(*[F.col("left" if c == text_column else f"row.`{c}`").alias(c) for c in docs.columns])

@@ -227,7 +227,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     An empty table gives an empty table. Lengths outside 1 to ``capacity``
     raise ``ValueError``.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset")).withColumn("_row", F.monotonically_increasing_id())
+    # the input row travels in one column, so that its names can't clash with those used here
+    pieces = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), "length"))
+    pieces = pieces.withColumn("row", F.monotonically_increasing_id())
     # one row per length reaches the driver, so at most ``capacity`` rows
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     segments = sorted(plan_sequences(counts, capacity))
@@ -245,15 +247,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         )
 
     groups = F.array(*[F.lit(counts.get(n, 0) // ROWS_PER_RANKING + 1) for n in range(1, capacity + 1)])
-    pieces = pieces.withColumn("_group", F.pmod("_row", F.element_at(groups, F.col("length").cast("int"))))
-    sizes = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("length", "_group", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
-    in_group = F.row_number().over(Window.partitionBy("length", "_group").orderBy("_row")) - 1
-    ranked = pieces.withColumn("_rank", in_group).join(sizes, ["length", "_group"])
-    placed = ranked.withColumn("_place", place_of("length", F.col("_rank") + F.col("_before")))
-    columns = [F.col(f"`{c}`") for c in pieces.columns if c not in ("_row", "_group")]
-    return placed.select(*columns, "_place.sequence_id", "_place.offset")
+    pieces = pieces.withColumn("group", F.pmod("row", F.element_at(groups, F.col("length").cast("int"))))
+    sizes = pieces.groupBy("length", "group").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("length", "group", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    in_group = F.row_number().over(Window.partitionBy("length", "group").orderBy("row")) - 1
+    ranked = pieces.withColumn("rank", in_group).join(sizes, ["length", "group"])
+    placed = ranked.withColumn("place", place_of("length", F.col("rank") + F.col("before")))
+    return placed.select("piece.*", "place.sequence_id", "place.offset")
 
 
 def pack_documents(
