@@ -52,3 +52,9 @@ JOBS = [getattr(reports, n) for n in dir(reports) if n.endswith("_job")] + [
 def test_no_python_evaluation(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_contents_are_compared_for_repeated_ids_only(spark, sf_small):
+    text = plan_text(tables.repeated_transaction_report_job(spark, sf_small))
+    # operators are listed from the last to the first: contents are expanded after the join
+    assert text.index("Expand") < text.index("Join")

@@ -51,25 +51,22 @@ def repeated_transaction_report(txns: DataFrame) -> DataFrame:
     every transaction id that occurs more than once.
 
     versions counts distinct contents of the nine sale columns (nulls equal).
-    Rows are first reduced to distinct (id, content, file) triples, so copies
-    never travel through the shuffle more than once per task.
+    Ids are counted first, which moves three numbers per id only. The contents
+    of the repeated ones, usually few, are then compared; adaptive execution
+    splits an id with very many rows in the join.
     """
-    content = F.struct(*SALE_COLUMNS).alias("content")
-    triples = txns.groupBy("transaction_id", content, "export_file").agg(
-        F.count(F.lit(1)).alias("n"),
+    repeated = txns.groupBy(F.col("transaction_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
-    )
+    ).filter(F.col("rows") > 1)
+    content = F.struct(*SALE_COLUMNS).alias("content")
+    contents = txns.select("transaction_id", content, "export_file")
     return (
-        triples.groupBy("transaction_id")
-        .agg(
-            F.sum("n").alias("rows"),
-            F.count_distinct("content").alias("versions"),
-            F.count_distinct("export_file").alias("files"),
-            F.min("first_received").alias("first_received"),
-            F.max("last_received").alias("last_received"),
-        )
-        .filter(F.col("rows") > 1)
+        contents.join(repeated, contents["transaction_id"].eqNullSafe(repeated["id"]))
+        .groupBy("transaction_id", "rows", "first_received", "last_received")
+        .agg(F.count_distinct("content").alias("versions"), F.count_distinct("export_file").alias("files"))
+        .select("transaction_id", "rows", "versions", "files", "first_received", "last_received")
     )
 
 
