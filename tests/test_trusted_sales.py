@@ -143,3 +143,23 @@ def test_cleaned_lines_are_what_the_incremental_ingest_stores(spark, sf_small, s
     lines = read_export_lines(spark, sf_small)
     stored = ingest.incremental_export_ingest_job(spark, sf_small, f"{scratch}/t")
     assert normalise(stored.collect()) == normalise(ingest.cleaned_lines(lines).collect())
+
+
+def test_trusted_sales_are_shuffled_once_and_sorted_only_afterwards(spark):
+    def row(tid, category, day):
+        # made-up sale rows for the test
+        sold = dt.datetime(2024, 1, 1, 9, tzinfo=dt.timezone.utc)
+        return (tid, "C1", "P1", category, 1, Decimal("10.00"), sold, "North", "Cash", Decimal("10.00"), f"s1/a_2024-01-0{day}.csv")
+
+    types = "customer_id string, product_id string, category string, quantity int, price decimal(12,2), timestamp timestamp"
+    schema = f"transaction_id string, {types}, region string, payment_mode string, total_amount decimal(23,2), source_file string"
+    sales = spark.createDataFrame([row("T1", "Books", 1), row("T1", " books", 2), row("T2", "Books", 1), row("T3", "Toys", 1)], schema)
+    products = spark.createDataFrame([("P1", "Novel", Decimal("9.00"))], "product_id string, product_name string, list_price decimal(12,2)")
+    shoppers = spark.createDataFrame([("C1", "Gold")], "customer_id string, tier string")
+    trusted = trusted_sales(sales, F.broadcast(products), F.broadcast(shoppers))
+    plan = trusted._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert "Sort" not in plan[plan.index("Exchange hashpartitioning"):]
+    got = {(r.transaction_id, r.category, r.source_file, r.product_name, r.tier) for r in trusted.collect()}
+    files = {"T1": "s1/a_2024-01-02.csv", "T2": "s1/a_2024-01-01.csv", "T3": "s1/a_2024-01-01.csv"}
+    assert got == {(t, c, files[t], "Novel", "Gold") for t, c in (("T1", "Books"), ("T2", "Books"), ("T3", "Toys"))}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.config import fresh_work_path, materialize
+from tillsight.config import fresh_work_path, set_aside
 from tillsight.operators import cleaning, dedup
 from tillsight.operators.trusted_sales import trusted_sales
 from tillsight.plans.ingest import cleaned_lines
@@ -72,7 +72,7 @@ def store_trusted_sales_job(spark: SparkSession, data_dir: str, target: str | No
     """
     target = target or fresh_work_path(spark, "trusted_sales")
     typed = stored_clean_sales(spark, data_dir).select(*SALE_COLUMNS, "total_amount", F.col("export_file").alias("source_file"))
-    lines = materialize(cleaned_lines(read_export_lines(spark, data_dir)))
+    lines = set_aside(cleaned_lines(read_export_lines(spark, data_dir)), "cleaned_lines")
     trusted = trusted_sales(typed.unionByName(lines), read_products(spark, data_dir), read_shoppers(spark, data_dir))
     write_sales(trusted, target)
     return read_sales(spark, target, schema=trusted.schema)
